@@ -1,0 +1,435 @@
+"""Reference SQL (DuckDB) stating what each query returns.
+
+Each constant is one SELECT over views named after the line tables
+(``corpus_lines``, ``sample_lines``, ``weight_lines``). The SQL restates the
+parsing, tokenizing and ranking rules independently of the Spark code and is
+used by the tests to compare results. Doubles are compared after rounding, as
+the two engines may differ in the last bit of a logarithm.
+"""
+
+from __future__ import annotations
+
+
+def _lines(table: str, p: str) -> str:
+    return rf"""{p}_lines AS (
+  SELECT DISTINCT path, "offset", regexp_replace(line, '\r$', '') AS line FROM {table}
+)"""
+
+
+def _corpus(table: str, p: str) -> str:
+    return (
+        _lines(table, p)
+        + rf""",
+{p}_parsed AS (
+  SELECT path, "offset", line, string_split(regexp_replace(line, '(<====>)+$', ''), '<====>') AS f
+  FROM {p}_lines
+),
+{p}_classified AS (
+  SELECT path, "offset", line, len(f)::INTEGER AS n_fields,
+    CASE WHEN NOT regexp_matches(line, '[^\x00-\x20]') THEN 'blank'
+         WHEN len(f) < 2 THEN 'malformed'
+         WHEN len(f) = 2 THEN 'bodyless'
+         ELSE 'record' END AS status,
+    f[1] AS title, f[2] AS doc_id, f[3] AS text
+  FROM {p}_parsed
+),
+{p}_records AS (
+  SELECT path, "offset", title, doc_id, text FROM {p}_classified WHERE status = 'record'
+)"""
+    )
+
+
+def _tokens_expr(c: str) -> str:
+    return rf"""list_filter(string_split_regex(lower(regexp_replace({c}, '[^A-Za-z0-9 \t\n\r\f]', '', 'g')), '[ \t\n\r\f]+'), lambda x: x <> '')"""
+
+
+def _tokens(p: str) -> str:
+    return rf""",
+{p}_token_lists AS (
+  SELECT path, "offset", doc_id, {_tokens_expr('text')} AS t FROM {p}_records
+),
+{p}_tokens AS (
+  SELECT path, "offset", doc_id, (generate_subscripts(t, 1) - 1)::INTEGER AS seq, unnest(t) AS term
+  FROM {p}_token_lists
+)"""
+
+
+_WEIGHTING = r""",
+counts AS (
+  SELECT doc_id, term, count(*)::BIGINT AS freq FROM c_tokens GROUP BY doc_id, term
+),
+counts_max AS (
+  SELECT doc_id, term, freq, max(freq) OVER (PARTITION BY doc_id) AS max_freq FROM counts
+),
+tf AS (
+  SELECT doc_id, term, 0.5 + 0.5 * (freq::DOUBLE / max_freq::DOUBLE) AS tf FROM counts_max
+),
+n AS (SELECT count(*)::BIGINT AS n_docs FROM c_records),
+df AS (SELECT term, count(*)::BIGINT AS doc_freq FROM counts GROUP BY term),
+term_stats AS (SELECT term, doc_freq, n_docs FROM df CROSS JOIN n),
+idf AS (
+  SELECT term, doc_freq, n_docs, log10(n_docs::DOUBLE / doc_freq::DOUBLE) AS idf FROM term_stats
+),
+weights AS (
+  SELECT tf.doc_id, tf.term, tf.tf, idf.idf, tf.tf * idf.idf AS tfidf FROM tf JOIN idf USING (term)
+)"""
+
+_CORPUS_BASE = "WITH " + _corpus("corpus_lines", "c") + _tokens("c")
+_WEIGHTED = _CORPUS_BASE + _WEIGHTING
+
+
+def _supplied(p: str = "w") -> str:
+    return (
+        _lines("weight_lines", p)
+        + rf""",
+{p}_parsed AS (
+  SELECT path, "offset", line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM {p}_lines
+),
+{p}_classified AS (
+  SELECT path, "offset", line,
+    CASE WHEN NOT regexp_matches(line, '[^\x00-\x20]') THEN 'blank'
+         WHEN len(f) < 3 THEN 'malformed'
+         WHEN NOT regexp_matches(f[3], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN 'malformed'
+         WHEN TRY_CAST(f[3] AS DOUBLE) IS NULL OR isinf(TRY_CAST(f[3] AS DOUBLE)) THEN 'malformed'
+         ELSE 'weight' END AS status,
+    f[1] AS doc_id, f[2] AS term, TRY_CAST(f[3] AS DOUBLE) AS v
+  FROM {p}_parsed
+),
+{p}_rows AS (
+  SELECT path, "offset", doc_id, term, v AS tfidf FROM {p}_classified WHERE status = 'weight'
+),
+{p}_resolved AS (
+  SELECT doc_id, term, max(tfidf) AS tfidf FROM {p}_rows GROUP BY doc_id, term
+)"""
+    )
+
+
+def _summary_steps(docs: str, weights: str, cut_tab: bool = True, integer_ids: bool = False) -> str:
+    """CTEs from resolved documents ``docs(doc_id, text)`` and weights ``weights(doc_id, term, tfidf)``."""
+    text = "split_part(text, chr(9), 1)" if cut_tab else "text"
+    id_filter = r"WHERE regexp_matches(doc_id, '^[+-]?[0-9]+$') AND TRY_CAST(doc_id AS BIGINT) IS NOT NULL" if integer_ids else ""
+    return rf""",
+s_docs AS (SELECT doc_id, {text} AS text FROM {docs} {id_filter}),
+s_piece_lists AS (
+  SELECT doc_id, string_split_regex(regexp_replace(text, '(\. )+$', ''), '\. ') AS p FROM s_docs
+),
+s_pieces AS (
+  SELECT doc_id, (generate_subscripts(p, 1) - 1)::INTEGER AS pos, unnest(p) AS piece FROM s_piece_lists
+),
+s_split AS (
+  SELECT doc_id, pos, regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS sentence FROM s_pieces
+),
+s_candidates AS (
+  SELECT doc_id, pos, sentence FROM s_split WHERE regexp_matches(sentence, '[A-Za-z0-9]')
+),
+s_terms AS (
+  SELECT DISTINCT doc_id, pos, unnest({_tokens_expr('sentence')}) AS term FROM s_candidates
+),
+s_weighted AS (
+  SELECT t.doc_id, t.pos, t.term, w.tfidf FROM s_terms t LEFT JOIN {weights} w USING (doc_id, term)
+),
+s_top_terms AS (
+  SELECT doc_id, pos, rank, term, tfidf FROM (
+    SELECT doc_id, pos, term, tfidf,
+      row_number() OVER (PARTITION BY doc_id, pos ORDER BY tfidf DESC, term) AS rank
+    FROM s_weighted WHERE tfidf IS NOT NULL) WHERE rank <= 5
+),
+s_sums AS (
+  SELECT doc_id, pos,
+    list_reduce(list_prepend(0.0::DOUBLE, coalesce(list(tfidf ORDER BY tfidf DESC), [])), lambda a, x: a + x) AS score
+  FROM s_top_terms GROUP BY doc_id, pos
+),
+s_scored AS (
+  SELECT c.doc_id, c.pos, c.sentence, coalesce(s.score, 0.0) AS score
+  FROM s_candidates c LEFT JOIN s_sums s USING (doc_id, pos)
+),
+s_deduped AS (
+  SELECT doc_id, pos, sentence, score FROM (
+    SELECT *, max(pos) OVER (PARTITION BY doc_id, sentence) AS last_pos FROM s_scored
+  ) WHERE pos = last_pos
+),
+s_top AS (
+  SELECT doc_id, rank, pos, sentence, score FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY doc_id
+      ORDER BY score DESC, regexp_replace(sentence, '([\x{{E000}}-\x{{FFFF}}])', chr(1114111) || '\1', 'g')
+    ) AS rank FROM s_deduped
+  ) WHERE rank <= 3
+),
+s_ordered AS (
+  SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY pos)::INTEGER AS ord, pos, sentence FROM s_top
+),
+s_assembled AS (
+  SELECT doc_id, string_agg(sentence, '. ' ORDER BY pos) || '.' AS summary FROM s_top GROUP BY doc_id
+),
+s_summaries AS (
+  SELECT TRY_CAST(doc_id AS BIGINT) AS doc_id, summary FROM s_assembled
+  WHERE regexp_matches(doc_id, '^[+-]?[0-9]+$') AND TRY_CAST(doc_id AS BIGINT) IS NOT NULL
+)"""
+
+
+_CORPUS_SUMMARY = (
+    _WEIGHTED
+    + """,
+c_resolved AS (SELECT doc_id, max(text) AS text, count(*)::BIGINT AS records FROM c_records GROUP BY doc_id)"""
+    + _summary_steps("c_resolved", "weights")
+)
+
+_SAMPLE_SUMMARY = (
+    "WITH "
+    + _corpus("sample_lines", "s0")
+    + ",\n"
+    + _supplied("w")
+    + """,
+s0_resolved AS (SELECT doc_id, max(text) AS text FROM s0_records GROUP BY doc_id)"""
+    + _summary_steps("s0_resolved", "w_resolved", integer_ids=True)
+)
+
+READ_CORPUS_SQL = "WITH " + _corpus("corpus_lines", "c") + "\nSELECT path, \"offset\", title, doc_id, text FROM c_records"
+
+DROP_BLANK_LINES_SQL = (
+    "WITH " + _lines("corpus_lines", "c") + "\nSELECT path, \"offset\", line FROM c_lines WHERE regexp_matches(line, '[^\\x00-\\x20]')"
+)
+
+DROP_BODYLESS_RECORDS_SQL = (
+    "WITH " + _corpus("corpus_lines", "c") + "\nSELECT path, \"offset\", line, n_fields FROM c_classified WHERE status = 'record'"
+)
+
+TOKENIZE_CORPUS_SQL = _CORPUS_BASE + "\nSELECT path, \"offset\", doc_id, seq, term FROM c_tokens"
+
+TERM_COUNTS_SQL = _WEIGHTED + "\nSELECT doc_id, term, freq FROM counts"
+
+MAX_TERM_FREQUENCY_SQL = _WEIGHTED + "\nSELECT doc_id, term, freq, max_freq FROM counts_max"
+
+AUGMENTED_TF_SQL = _WEIGHTED + "\nSELECT doc_id, term, tf FROM tf"
+
+DOCUMENT_COUNT_SQL = "WITH " + _corpus("corpus_lines", "c") + "\nSELECT count(*)::BIGINT AS n_docs FROM c_records"
+
+DOCUMENT_FREQUENCY_SQL = _WEIGHTED + "\nSELECT term, doc_freq FROM df"
+
+ATTACH_CORPUS_SIZE_SQL = _WEIGHTED + "\nSELECT term, doc_freq, n_docs FROM term_stats"
+
+INVERSE_DOCUMENT_FREQUENCY_SQL = _WEIGHTED + "\nSELECT term, doc_freq, n_docs, idf FROM idf"
+
+TFIDF_WEIGHTS_SQL = _WEIGHTED + "\nSELECT doc_id, term, tf, idf, tfidf FROM weights"
+
+CORPUS_WEIGHTS_SQL = _WEIGHTED + "\nSELECT doc_id, term, tfidf FROM weights"
+
+SORTED_WEIGHTS_SQL = (
+    _WEIGHTED + "\nSELECT row_number() OVER (ORDER BY term, doc_id)::BIGINT AS seq, doc_id, term, tfidf FROM weights"
+)
+
+TOP_TERMS_PER_DOCUMENT_SQL = (
+    _WEIGHTED
+    + """
+SELECT doc_id, rank::INTEGER AS rank, term, tfidf FROM (
+  SELECT doc_id, term, tfidf, row_number() OVER (PARTITION BY doc_id ORDER BY tfidf DESC, term) AS rank FROM weights
+) WHERE rank <= 10"""
+)
+
+BEST_DOCUMENTS_PER_TERM_SQL = (
+    _WEIGHTED
+    + """
+SELECT term, rank::INTEGER AS rank, doc_id, tfidf FROM (
+  SELECT doc_id, term, tfidf, row_number() OVER (PARTITION BY term ORDER BY tfidf DESC, doc_id) AS rank FROM weights
+) WHERE rank <= 10"""
+)
+
+CORPUS_PROFILE_SQL = (
+    _WEIGHTED
+    + """,
+repeats AS (
+  SELECT coalesce(sum(n - 1), 0)::BIGINT AS repeated_rows FROM (
+    SELECT count(*) AS n FROM corpus_lines GROUP BY path, "offset")
+),
+kinds AS (
+  SELECT count(*)::BIGINT AS lines,
+    count(*) FILTER (WHERE status = 'blank')::BIGINT AS blank,
+    count(*) FILTER (WHERE status = 'bodyless')::BIGINT AS bodyless,
+    count(*) FILTER (WHERE status = 'malformed')::BIGINT AS malformed,
+    count(*) FILTER (WHERE status = 'record')::BIGINT AS records,
+    count(DISTINCT doc_id) FILTER (WHERE status = 'record')::BIGINT AS ids
+  FROM c_classified
+)
+SELECT lines, repeated_rows, blank, bodyless, malformed, records, ids,
+  (SELECT count(*) FROM c_tokens)::BIGINT AS tokens,
+  (SELECT count(*) FROM counts)::BIGINT AS pairs,
+  (SELECT count(DISTINCT term) FROM counts)::BIGINT AS vocabulary
+FROM kinds CROSS JOIN repeats"""
+)
+
+MALFORMED_LINE_REPORT_SQL = (
+    "WITH "
+    + _corpus("corpus_lines", "c")
+    + r"""
+SELECT path,
+  strptime(regexp_extract(path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d')::DATE AS day,
+  count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE status = 'record')::BIGINT AS records,
+  count(*) FILTER (WHERE status = 'blank')::BIGINT AS blank,
+  count(*) FILTER (WHERE status = 'bodyless')::BIGINT AS bodyless,
+  count(*) FILTER (WHERE status = 'malformed')::BIGINT AS malformed
+FROM c_classified GROUP BY path"""
+)
+
+REPEATED_DOC_IDS_SQL = (
+    "WITH "
+    + _corpus("corpus_lines", "c")
+    + """
+SELECT doc_id, count(*)::BIGINT AS records, count(DISTINCT text)::BIGINT AS texts, count(DISTINCT path)::BIGINT AS files
+FROM c_records GROUP BY doc_id HAVING count(*) > 1"""
+)
+
+ID_COLLISIONS_SQL = (
+    "WITH "
+    + _corpus("corpus_lines", "c")
+    + r""",
+spellings AS (
+  SELECT DISTINCT doc_id, TRY_CAST(doc_id AS BIGINT) AS id FROM c_records
+  WHERE regexp_matches(doc_id, '^[+-]?[0-9]+$') AND TRY_CAST(doc_id AS BIGINT) IS NOT NULL
+)
+SELECT id AS doc_id, list_sort(list(doc_id)) AS spellings, count(*)::INTEGER AS n
+FROM spellings GROUP BY id HAVING count(*) >= 2"""
+)
+
+DOCUMENT_PROFILE_SQL = (
+    _WEIGHTED
+    + """,
+per_record AS (
+  SELECT doc_id, count(*)::BIGINT AS records, sum(len(t))::BIGINT AS tokens, sum(length(text))::BIGINT AS chars
+  FROM c_records JOIN c_token_lists USING (path, "offset", doc_id) GROUP BY doc_id
+),
+per_term AS (SELECT doc_id, count(*)::BIGINT AS terms, max(freq)::BIGINT AS max_freq FROM counts GROUP BY doc_id)
+SELECT doc_id, records, tokens, coalesce(terms, 0)::BIGINT AS terms, coalesce(max_freq, 0)::BIGINT AS max_freq, chars
+FROM per_record LEFT JOIN per_term USING (doc_id)"""
+)
+
+READ_TERM_TABLE_SQL = "WITH " + _supplied("w") + "\nSELECT path, \"offset\", doc_id, term, tfidf FROM w_rows"
+
+WEIGHT_TABLE_AUDIT_SQL = (
+    "WITH "
+    + _supplied("w")
+    + """,
+per_key AS (SELECT doc_id, term, count(*) AS n, count(DISTINCT tfidf) AS v FROM w_rows GROUP BY doc_id, term)
+SELECT
+  (SELECT count(*) FROM w_classified)::BIGINT AS lines,
+  (SELECT count(*) FROM w_classified WHERE status = 'blank')::BIGINT AS blank,
+  (SELECT count(*) FROM w_classified WHERE status = 'malformed')::BIGINT AS malformed,
+  (SELECT count(*) FROM w_rows)::BIGINT AS weights,
+  (SELECT count(*) FROM per_key)::BIGINT AS keys,
+  (SELECT count(*) FROM per_key WHERE n > 1)::BIGINT AS repeated_keys,
+  (SELECT count(*) FROM per_key WHERE v > 1)::BIGINT AS conflicting_keys,
+  (SELECT count(*) FROM w_rows WHERE tfidf = 0.0)::BIGINT AS zero_weights"""
+)
+
+_SAMPLE_AND_WEIGHTS = "WITH " + _corpus("sample_lines", "s0") + ",\n" + _supplied("w")
+
+DOCUMENTS_WITHOUT_WEIGHTS_SQL = (
+    _SAMPLE_AND_WEIGHTS
+    + """
+SELECT doc_id, count(*)::BIGINT AS records FROM s0_records
+WHERE doc_id NOT IN (SELECT doc_id FROM w_rows) GROUP BY doc_id"""
+)
+
+ORPHAN_WEIGHTS_SQL = (
+    _SAMPLE_AND_WEIGHTS
+    + """
+SELECT doc_id, count(*)::BIGINT AS weights FROM w_rows
+WHERE doc_id NOT IN (SELECT doc_id FROM s0_records) GROUP BY doc_id"""
+)
+
+JOIN_DOCUMENTS_WEIGHTS_SQL = (
+    _SAMPLE_AND_WEIGHTS
+    + """
+SELECT d.doc_id, w.term, w.tfidf FROM (SELECT DISTINCT doc_id FROM s0_records) d LEFT JOIN w_resolved w USING (doc_id)"""
+)
+
+RESOLVE_DUPLICATE_KEYS_SQL = (
+    "WITH " + _corpus("corpus_lines", "c") + "\nSELECT doc_id, max(text) AS text, count(*)::BIGINT AS records FROM c_records GROUP BY doc_id"
+)
+
+CUT_BODY_AT_TAB_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, text FROM s_docs"
+SPLIT_SENTENCES_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, pos, sentence FROM s_split"
+DROP_WORDLESS_SENTENCES_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, pos, sentence FROM s_candidates"
+DISTINCT_SENTENCE_TERMS_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, pos, term FROM s_terms"
+LOOKUP_TERM_WEIGHTS_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, pos, term, tfidf FROM s_weighted"
+TOP_TERMS_PER_SENTENCE_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, pos, rank::INTEGER AS rank, term, tfidf FROM s_top_terms"
+SENTENCE_SCORES_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, pos, sentence, score FROM s_scored"
+DEDUPE_SENTENCES_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, pos, sentence, score FROM s_deduped"
+TOP_SENTENCES_PER_DOCUMENT_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, rank::INTEGER AS rank, pos, sentence, score FROM s_top"
+RESTORE_SENTENCE_ORDER_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, ord, pos, sentence FROM s_ordered"
+ASSEMBLE_SUMMARIES_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, summary FROM s_assembled"
+CANONICAL_DOC_IDS_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, summary FROM s_summaries"
+SUMMARIZE_CORPUS_SQL = CANONICAL_DOC_IDS_SQL
+
+SUMMARIZE_CORPUS_WHOLE_BODY_SQL = (
+    _WEIGHTED
+    + """,
+c_resolved AS (SELECT doc_id, max(text) AS text FROM c_records GROUP BY doc_id)"""
+    + _summary_steps("c_resolved", "weights", cut_tab=False)
+    + "\nSELECT doc_id, summary FROM s_summaries"
+)
+
+SUMMARIZE_WITH_WEIGHTS_SQL = _SAMPLE_SUMMARY + "\nSELECT doc_id, summary FROM s_summaries"
+
+SUMMARY_LINES_SQL = _SAMPLE_SUMMARY + "\nSELECT doc_id::VARCHAR || chr(9) || summary AS line FROM s_summaries"
+
+WEIGHT_FULL_SUMMARIZE_SAMPLE_SQL = (
+    _WEIGHTED
+    + ",\n"
+    + _corpus("sample_lines", "s0")
+    + """,
+s0_resolved AS (SELECT doc_id, max(text) AS text FROM s0_records GROUP BY doc_id)"""
+    + _summary_steps("s0_resolved", "weights", integer_ids=True)
+    + "\nSELECT doc_id, summary FROM s_summaries"
+)
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to reference SQL, for the queries whose result SQL can state exactly."""
+    return {
+        "read_corpus": READ_CORPUS_SQL,
+        "drop_blank_lines": DROP_BLANK_LINES_SQL,
+        "drop_bodyless_records": DROP_BODYLESS_RECORDS_SQL,
+        "tokenize_corpus": TOKENIZE_CORPUS_SQL,
+        "term_counts": TERM_COUNTS_SQL,
+        "max_term_frequency": MAX_TERM_FREQUENCY_SQL,
+        "augmented_tf": AUGMENTED_TF_SQL,
+        "document_count": DOCUMENT_COUNT_SQL,
+        "document_frequency": DOCUMENT_FREQUENCY_SQL,
+        "attach_corpus_size": ATTACH_CORPUS_SIZE_SQL,
+        "inverse_document_frequency": INVERSE_DOCUMENT_FREQUENCY_SQL,
+        "tfidf_weights": TFIDF_WEIGHTS_SQL,
+        "build_tfidf_index": CORPUS_WEIGHTS_SQL,
+        "sorted_output": SORTED_WEIGHTS_SQL,
+        "top_terms_per_document": TOP_TERMS_PER_DOCUMENT_SQL,
+        "best_documents_per_term": BEST_DOCUMENTS_PER_TERM_SQL,
+        "corpus_profile": CORPUS_PROFILE_SQL,
+        "malformed_line_report": MALFORMED_LINE_REPORT_SQL,
+        "repeated_doc_ids": REPEATED_DOC_IDS_SQL,
+        "id_collisions": ID_COLLISIONS_SQL,
+        "document_profile": DOCUMENT_PROFILE_SQL,
+        "read_term_table": READ_TERM_TABLE_SQL,
+        "weight_table_audit": WEIGHT_TABLE_AUDIT_SQL,
+        "documents_without_weights": DOCUMENTS_WITHOUT_WEIGHTS_SQL,
+        "orphan_weights": ORPHAN_WEIGHTS_SQL,
+        "join_documents_weights": JOIN_DOCUMENTS_WEIGHTS_SQL,
+        "resolve_duplicate_keys": RESOLVE_DUPLICATE_KEYS_SQL,
+        "cut_body_at_tab": CUT_BODY_AT_TAB_SQL,
+        "split_sentences": SPLIT_SENTENCES_SQL,
+        "drop_wordless_sentences": DROP_WORDLESS_SENTENCES_SQL,
+        "distinct_sentence_terms": DISTINCT_SENTENCE_TERMS_SQL,
+        "lookup_term_weights": LOOKUP_TERM_WEIGHTS_SQL,
+        "top_terms_per_sentence": TOP_TERMS_PER_SENTENCE_SQL,
+        "sentence_scores": SENTENCE_SCORES_SQL,
+        "dedupe_sentences": DEDUPE_SENTENCES_SQL,
+        "top_sentences_per_document": TOP_SENTENCES_PER_DOCUMENT_SQL,
+        "restore_sentence_order": RESTORE_SENTENCE_ORDER_SQL,
+        "assemble_summaries": ASSEMBLE_SUMMARIES_SQL,
+        "canonical_doc_ids": CANONICAL_DOC_IDS_SQL,
+        "summarize_with_weights": SUMMARIZE_WITH_WEIGHTS_SQL,
+        "summarize_corpus": SUMMARIZE_CORPUS_SQL,
+        "summarize_corpus_whole_body": SUMMARIZE_CORPUS_WHOLE_BODY_SQL,
+        "weight_full_summarize_sample": WEIGHT_FULL_SUMMARIZE_SAMPLE_SQL,
+        "write_summaries": SUMMARY_LINES_SQL,
+    }
