@@ -32,13 +32,29 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_line_end(line: Column | str) -> Column:
-    """Remove one carriage return that ends a line read from a Windows file."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    """Remove one carriage return that ends a line read from a Windows file.
+
+    Byte-level test and cut: a regular expression would decode the whole
+    (possibly very long) line to find one final character.
+    """
+    c = _col(line)
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.char_length(c) - 1)).otherwise(c)
 
 
 def is_blank(line: Column | str) -> Column:
-    """True when a line has no character above U+0020 (NULL counts as blank)."""
-    return F.coalesce(~_col(line).rlike(r"[^\x00-\x20]"), F.lit(True))
+    """True when a line has no character above U+0020 (NULL counts as blank).
+
+    Trimming stops at the first character above U+0020 from either end, so
+    a line with content is rejected after looking at its first characters.
+    """
+    return F.coalesce(F.btrim(_col(line), F.lit(SPACE_AND_CONTROL)) == F.lit(""), F.lit(True))
+
+
+def strip_trailing_delimiters(line: Column | str) -> Column:
+    """A corpus line without the record delimiters that end it."""
+    c = _col(line)
+    trailing = "(" + RECORD_DELIMITER + r")+\z"
+    return F.when(c.endswith(RECORD_DELIMITER), F.regexp_replace(c, trailing, "")).otherwise(c)
 
 
 def record_fields(line: Column | str) -> Column:
@@ -47,8 +63,26 @@ def record_fields(line: Column | str) -> Column:
     Delimiters that end the line are removed first, so ``t<====>7<====>`` has
     two fields while ``t<====>7<====><====>x`` has four.
     """
-    trailing = "(" + RECORD_DELIMITER + r")+\z"
-    return F.split(F.regexp_replace(_col(line), trailing, ""), RECORD_DELIMITER)
+    return F.split(strip_trailing_delimiters(line), RECORD_DELIMITER)
+
+
+def field_count(stripped: Column) -> Column:
+    """Number of fields of a line already stripped of trailing delimiters.
+
+    Counted from the bytes the delimiters take, without splitting the line.
+    """
+    removed = F.octet_length(stripped) - F.octet_length(F.replace(stripped, F.lit(RECORD_DELIMITER), F.lit("")))
+    return (removed / F.lit(len(RECORD_DELIMITER))).cast("int") + F.lit(1)
+
+
+def record_field(stripped: Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a stripped line with more than ``index`` fields.
+
+    Uses byte-level substring search, so a long body is copied once rather
+    than decoded, split and re-encoded.
+    """
+    prefix = F.substring_index(stripped, RECORD_DELIMITER, index + 1)
+    return prefix if index == 0 else F.substring_index(prefix, RECORD_DELIMITER, -1)
 
 
 def tab_fields(line: Column | str) -> Column:

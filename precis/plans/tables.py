@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from precis.session import fresh_folder
 from precis.sources.corpus import read_corpus
 from precis.sources.lines import distinct_lines, load_line_table
 from precis.sources.term_table import read_term_table
@@ -33,8 +34,21 @@ def lines(spark: SparkSession, folder: str, name: str = CORPUS) -> DataFrame:
 
 
 def records(spark: SparkSession, folder: str, name: str = CORPUS) -> DataFrame:
-    """Document records ``(path, offset, title, doc_id, text)`` of a corpus line table."""
-    return read_corpus(lines(spark, folder, name))
+    """Document records ``(path, offset, title, doc_id, text)`` of a corpus line table.
+
+    The lines are parsed once and stored as a typed Parquet document table in
+    the shared folder; every later branch of a plan (counting, weighting,
+    summarizing) reads the columns it needs from that table instead of
+    scanning and parsing the raw lines again.
+    """
+    return store_table(spark, read_corpus(lines(spark, folder, name)), f"{name}-records")
+
+
+def store_table(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh folder below the shared root and read it back."""
+    path = fresh_folder(spark, name)
+    table.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def supplied_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from precis.functions.text import is_blank, record_fields, strip_line_end
+from precis.functions.text import field_count, is_blank, record_field, strip_line_end, strip_trailing_delimiters
 
 BLANK, MALFORMED, BODYLESS, RECORD = "blank", "malformed", "bodyless", "record"
 
@@ -43,18 +43,19 @@ def classify_corpus_lines(lines: DataFrame) -> DataFrame:
     the last three are NULL unless the line is a record.
     """
     line = strip_line_end("line")
-    fields = record_fields(line)
-    n_fields = F.size(fields)
-    is_record = _status(line, n_fields) == F.lit(RECORD)
+    stripped = strip_trailing_delimiters(line)
+    n_fields = field_count(stripped)
+    status = _status(line, n_fields)
+    is_record = status == F.lit(RECORD)
     others = [c for c in lines.columns if c not in ("line", "title", "doc_id", "text", "status", "n_fields")]
     return lines.select(
         *others,
         line.alias("line"),
         n_fields.alias("n_fields"),
-        _status(line, n_fields).alias("status"),
-        F.when(is_record, F.get(fields, 0)).alias("title"),
-        F.when(is_record, F.get(fields, 1)).alias("doc_id"),
-        F.when(is_record, F.get(fields, 2)).alias("text"),
+        status.alias("status"),
+        F.when(is_record, record_field(stripped, 0)).alias("title"),
+        F.when(is_record, record_field(stripped, 1)).alias("doc_id"),
+        F.when(is_record, record_field(stripped, 2)).alias("text"),
     )
 
 
