@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precis.operators import audit, estimates, ranking
+from precis.plans import ingest
 from precis.operators import weighting as W
 from precis.plans import tables
 from precis.plans.tfidf_index import build_tfidf_index as run_weighting_job
@@ -20,7 +21,7 @@ from precis.sources.writers import read_written_lines, write_term_table as write
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Document records ``(path, offset, title, doc_id, text)`` of the corpus lines."""
-    return tables.records(spark, folder)
+    return tables.records(spark, folder).select(*C.RECORD_COLUMNS)
 
 
 def drop_blank_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,4 +163,11 @@ def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Records of about one percent of the ids, each id with all its records."""
-    return estimates.sample_documents(tables.records(spark, folder), 0.01, seed=42)
+    return estimates.sample_documents(tables.records(spark, folder).select(*C.RECORD_COLUMNS), 0.01, seed=42)
+
+
+def ingest_corpus_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the corpus lines into a fresh document table and quarantine; every line with its status."""
+    documents, quarantine = fresh_folder(spark, "documents"), fresh_folder(spark, "corpus-quarantine")
+    ingest.ingest_corpus_lines(spark, tables.raw_lines(spark, folder), documents, quarantine)
+    return ingest.read_ingested(spark, documents, quarantine, ingest.CORPUS_TABLE_COLUMNS)

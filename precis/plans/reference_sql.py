@@ -385,6 +385,41 @@ s0_resolved AS (SELECT doc_id, max(text) AS text FROM s0_records GROUP BY doc_id
 )
 
 
+INGEST_CORPUS_TABLE_SQL = (
+    "WITH "
+    + _corpus("corpus_lines", "c")
+    + r""",
+times AS (SELECT DISTINCT path, "offset", modified_at FROM corpus_lines)
+SELECT path, "offset", status,
+  CASE WHEN status = 'record' THEN title END AS title,
+  CASE WHEN status = 'record' THEN doc_id END AS doc_id,
+  CASE WHEN status = 'record' THEN text END AS text,
+  CASE WHEN status = 'record' AND regexp_matches(doc_id, '^[+-]?[0-9]+$') THEN TRY_CAST(doc_id AS BIGINT) END AS id_value,
+  strptime(regexp_extract(path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d')::DATE AS day,
+  modified_at
+FROM c_classified JOIN times USING (path, "offset")"""
+)
+
+INGEST_WEIGHT_TABLE_SQL = (
+    "WITH "
+    + _supplied("w")
+    + """
+SELECT path, "offset", status,
+  CASE WHEN status = 'weight' THEN doc_id END AS doc_id,
+  CASE WHEN status = 'weight' THEN term END AS term,
+  CASE WHEN status = 'weight' THEN v END AS tfidf,
+  CASE WHEN status = 'weight' THEN count(*) OVER (PARTITION BY status, doc_id, term) END AS duplicates
+FROM w_classified"""
+)
+
+UPSERT_SUMMARIES_SQL = (
+    _SAMPLE_SUMMARY
+    + """
+SELECT doc_id AS doc_key, TRY_CAST(doc_id AS BIGINT) AS doc_id, summary FROM s_assembled
+WHERE regexp_matches(doc_id, '^[+-]?[0-9]+$') AND TRY_CAST(doc_id AS BIGINT) IS NOT NULL"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -432,4 +467,8 @@ def reference_sql() -> dict[str, str]:
         "summarize_corpus_whole_body": SUMMARIZE_CORPUS_WHOLE_BODY_SQL,
         "weight_full_summarize_sample": WEIGHT_FULL_SUMMARIZE_SAMPLE_SQL,
         "write_summaries": SUMMARY_LINES_SQL,
+        "ingest_corpus_table": INGEST_CORPUS_TABLE_SQL,
+        "ingest_weight_table": INGEST_WEIGHT_TABLE_SQL,
+        "upsert_summaries": UPSERT_SUMMARIES_SQL,
+        "resume_weighting_after_stop": CORPUS_WEIGHTS_SQL,
     }

@@ -16,7 +16,7 @@ from precis.functions.numbers import parse_long
 from precis.operators import audit
 from precis.operators import summarize as S
 from precis.operators import weighting as W
-from precis.plans import tables
+from precis.plans import ingest, tables, upsert
 from precis.session import fresh_folder
 from precis.sources.term_table import classify_term_lines, read_term_table as parse_term_lines
 from precis.sources.writers import read_written_lines, write_summaries as write_summary_lines
@@ -166,3 +166,17 @@ def supplied_weights_resolved(spark: SparkSession, folder: str) -> DataFrame:
     """One supplied weight per (doc_id, term), the largest."""
     return S.resolve_duplicate_weights(parse_term_lines(tables.lines(spark, folder, tables.WEIGHTS)))
 
+
+
+def ingest_weight_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the supplied weight lines into a fresh weight table and quarantine; every line with its status."""
+    weights, quarantine = fresh_folder(spark, "weights"), fresh_folder(spark, "weight-quarantine")
+    ingest.ingest_weight_lines(spark, tables.raw_lines(spark, folder, tables.WEIGHTS), weights, quarantine)
+    return ingest.read_ingested(spark, weights, quarantine, ingest.WEIGHT_TABLE_COLUMNS)
+
+
+def upsert_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the sample into a fresh summaries table one arrival day at a time; the published table."""
+    table = fresh_folder(spark, "summaries-table")
+    records = tables.records(spark, folder, tables.SAMPLE)
+    return upsert.merge_batches_by_day(spark, table, records, supplied_weights_resolved(spark, folder))

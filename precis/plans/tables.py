@@ -34,14 +34,16 @@ def lines(spark: SparkSession, folder: str, name: str = CORPUS) -> DataFrame:
 
 
 def records(spark: SparkSession, folder: str, name: str = CORPUS) -> DataFrame:
-    """Document records ``(path, offset, title, doc_id, text)`` of a corpus line table.
+    """Document records ``(path, offset, title, doc_id, text[, modified_at])`` of a corpus line table.
 
     The lines are parsed once and stored as a typed Parquet document table in
     the shared folder; every later branch of a plan (counting, weighting,
     summarizing) reads the columns it needs from that table instead of
     scanning and parsing the raw lines again.
     """
-    return store_table(spark, read_corpus(lines(spark, folder, name)), f"{name}-records")
+    table = lines(spark, folder, name)
+    extra = ("modified_at",) if "modified_at" in table.columns else ()
+    return store_table(spark, read_corpus(table, extra=extra), f"{name}-records")
 
 
 def store_table(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
