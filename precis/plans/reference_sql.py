@@ -420,6 +420,26 @@ WHERE regexp_matches(doc_id, '^[+-]?[0-9]+$') AND TRY_CAST(doc_id AS BIGINT) IS
 )
 
 
+STREAM_DAILY_INTAKE_SQL = (
+    "WITH "
+    + _corpus("corpus_lines", "c")
+    + r""",
+files AS (
+  SELECT path, min(modified_at) AS modified_at,
+    strptime(regexp_extract(path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d')::DATE AS day
+  FROM corpus_lines GROUP BY path
+),
+flagged AS (SELECT *, modified_at >= (day + INTERVAL 3 DAY) AS late FROM files),
+on_time AS (SELECT r.doc_id, f.day, f.path FROM c_records r JOIN flagged f USING (path) WHERE NOT f.late)
+SELECT f.day,
+  count(DISTINCT f.path) FILTER (WHERE NOT f.late)::BIGINT AS files,
+  coalesce((SELECT count(*) FROM on_time o WHERE o.day = f.day), 0)::BIGINT AS records,
+  coalesce((SELECT count(DISTINCT doc_id) FROM on_time o WHERE o.day = f.day), 0)::BIGINT AS ids,
+  count(DISTINCT f.path) FILTER (WHERE f.late)::BIGINT AS late_files
+FROM flagged f GROUP BY f.day"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL can state exactly."""
     return {
@@ -471,4 +491,10 @@ def reference_sql() -> dict[str, str]:
         "ingest_weight_table": INGEST_WEIGHT_TABLE_SQL,
         "upsert_summaries": UPSERT_SUMMARIES_SQL,
         "resume_weighting_after_stop": CORPUS_WEIGHTS_SQL,
+        "stream_ingest_corpus": READ_CORPUS_SQL,
+        "stream_term_counts": TERM_COUNTS_SQL,
+        "stream_document_frequency": ATTACH_CORPUS_SIZE_SQL,
+        "stream_tfidf_index": CORPUS_WEIGHTS_SQL,
+        "stream_summarize_arrivals": SUMMARIZE_WITH_WEIGHTS_SQL,
+        "stream_daily_intake": STREAM_DAILY_INTAKE_SQL,
     }
