@@ -89,3 +89,33 @@ def test_summary_lines_are_unquoted(spark):
 )
 def test_weight_line_kinds(spark, line, status):
     assert classify_term_lines(lines_frame(spark, [line])).collect()[0].status == status
+
+
+def test_files_end_to_end(spark, tmp_path):
+    from precis import cli
+
+    corpus = tmp_path / "corpus"
+    corpus.mkdir()
+    (corpus / "part-1.txt").write_text(
+        "Fruit<====>1<====>Apple apple banana. The cherry.\n"
+        "Market<====>2<====>The banana date\n"
+        "\n"
+        "Marks<====>3<====>!!! ???\n"
+        "Weather<====>4<====>The rain. Wind and snow fall on cold hills. Sun. Fog lifts slowly. Ice melts.\r\n"
+        "Empty<====>5<====>\n"
+        "no delimiter here\n"
+    )
+    out = str(tmp_path / "summaries")
+    cli.summarize_corpus(spark, str(corpus), out)
+    lines = sorted(r.line for r in read_written_lines(spark, out).collect())
+    assert lines == [
+        "1\tApple apple banana. The cherry..",
+        "2\tThe banana date.",
+        "4\tWind and snow fall on cold hills. Fog lifts slowly. Ice melts..",
+    ]
+    weights = sorted(r.line for r in read_written_lines(spark, out + ".weights").collect())
+    assert len(weights) == 22 and "1\tapple\t0.6020599913279624" in weights
+    malformed = spark.read.parquet(out + ".malformed/corpus").collect()
+    assert [(r.offset, r.line) for r in malformed] == [(len(open(corpus / "part-1.txt", "rb").read().rsplit(b"no delimiter", 1)[0]), "no delimiter here")]
+    with pytest.raises(FileExistsError):
+        cli.summarize(spark, out + ".weights", str(corpus), out)
