@@ -26,6 +26,12 @@ SPACE_AND_CONTROL = "".join(chr(code) for code in range(0x21))
 
 _SEPARATOR_CLASS = r" \t\n\r\f"
 
+# Characters deleted from tokens: anything but ASCII letters, digits and the
+# separators. Java's \w is exactly [a-zA-Z_0-9], so the class below plus the
+# underscore is that set; it runs several times faster than the same set
+# spelled as explicit ranges.
+_DELETED = r"[^\w" + _SEPARATOR_CLASS + "]|_"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -98,7 +104,7 @@ def tokens(text: Column | str) -> Column:
     lower-cased; empty pieces are dropped. Deleting before lower-casing keeps
     U+212A and U+0130 from turning into ``k`` and ``i``.
     """
-    kept = F.regexp_replace(_col(text), "[^A-Za-z0-9" + _SEPARATOR_CLASS + "]", "")
+    kept = F.regexp_replace(_col(text), _DELETED, "")
     return F.array_remove(F.split(F.lower(kept), "[" + _SEPARATOR_CLASS + "]+"), "")
 
 

@@ -65,7 +65,8 @@ def document_frequency(counts: DataFrame) -> DataFrame:
     """``(term, doc_freq)``: distinct ids per term.
 
     Term counts hold one row per (doc_id, term), so a row count per term is the
-    distinct count; the partial aggregate keeps common terms cheap.
+    distinct count; the partial aggregate keeps common terms cheap. Any table
+    with one row per (doc_id, term) will do, such as stored term frequencies.
     """
     return counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
 

@@ -8,8 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings a batch job wants on any cluster: adaptive execution re-plans joins
 # and partition counts from runtime sizes and splits skewed join partitions.
+# Broadcasts are decided only from measured sizes: planning-time estimates of
+# text columns count each string as a few bytes and would broadcast the large
+# side of a join.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 << 20),
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
