@@ -68,7 +68,14 @@ def document_frequency(counts: DataFrame) -> DataFrame:
     distinct count; the partial aggregate keeps common terms cheap. Any table
     with one row per (doc_id, term) will do, such as stored term frequencies.
     """
-    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    if "freq" in counts.columns:
+        # Counting documents where the term occurs keeps ``freq`` in use, so this
+        # branch shares the counting shuffle with the term frequencies instead of
+        # tokenizing the corpus a second time.
+        occurs = F.when(F.col("freq") > 0, F.lit(1))
+    else:
+        occurs = F.lit(1)
+    return counts.groupBy("term").agg(F.count(occurs).alias("doc_freq"))
 
 
 def attach_corpus_size(doc_freq: DataFrame, n_docs: DataFrame) -> DataFrame:

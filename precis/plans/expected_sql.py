@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what each query returns.
+"""SQL (DuckDB) stating the expected result of each query.
 
 Each constant is one SELECT over views named after the line tables
 (``corpus_lines``, ``sample_lines``, ``weight_lines``). The SQL restates the
@@ -440,8 +440,8 @@ FROM flagged f GROUP BY f.day"""
 )
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name to reference SQL, for the queries whose result SQL can state exactly."""
+def expected_sql() -> dict[str, str]:
+    """Query name to the SQL stating its expected result, where SQL can state it exactly."""
     return {
         "read_corpus": READ_CORPUS_SQL,
         "drop_blank_lines": DROP_BLANK_LINES_SQL,
