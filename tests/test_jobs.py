@@ -136,3 +136,11 @@ def test_plans_stay_in_the_jvm(spark):
     assert "EvalPython" not in plan
     top = corpus_jobs.best_documents_per_term(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in top
+
+
+def test_distinct_sampling_on_large_sets(spark):
+    for n in (600_000, 150_001, 99_999, 1, 0):
+        values = spark.range(n).select((F.col("id") % n).cast("string").alias("v")) if n else spark.createDataFrame([], "v string")
+        doubled = values.unionByName(values)
+        estimate = estimates.estimate_distinct(doubled, "v", target=20_000).collect()[0].estimate
+        assert abs(estimate - n) <= 0.05 * max(n, 1), (n, estimate)
