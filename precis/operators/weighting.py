@@ -96,11 +96,17 @@ def tfidf_weights(tf: DataFrame, idf: DataFrame) -> DataFrame:
     )
 
 
-def weigh_counts(counts: DataFrame, n_docs: DataFrame) -> DataFrame:
-    """Weights ``(doc_id, term, tf, idf, tfidf)`` from term counts and the record count."""
-    tf = augmented_tf(max_term_frequency(counts))
+def weigh_counts(counts: DataFrame, n_docs: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
+    """Weights ``(doc_id, term, tf, idf, tfidf)`` from term counts and the record count.
+
+    ``only_ids`` (a frame with a ``doc_id`` column) limits the output to those
+    documents: document frequencies and N still come from all counts, but term
+    frequencies and the idf join are computed for the listed documents only.
+    """
     idf = inverse_document_frequency(attach_corpus_size(document_frequency(counts), n_docs))
-    return tfidf_weights(tf, idf)
+    if only_ids is not None:
+        counts = counts.join(only_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    return tfidf_weights(augmented_tf(max_term_frequency(counts)), idf)
 
 
 def corpus_weights(records: DataFrame) -> DataFrame:

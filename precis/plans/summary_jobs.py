@@ -144,9 +144,17 @@ def summarize_corpus_whole_body(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weight_full_summarize_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id bigint, summary)``: the sample summarized with weights of the full corpus."""
-    weights = W.corpus_weights(tables.records(spark, folder))
-    return S.summarize_records(tables.records(spark, folder, tables.SAMPLE), weights, weights_resolved=True)
+    """``(doc_id bigint, summary)``: the sample summarized with weights of the full corpus.
+
+    Only the sample's documents are weighted; the document frequencies and N
+    behind their idf still come from the whole corpus.
+    """
+    corpus = tables.records(spark, folder)
+    sample = tables.records(spark, folder, tables.SAMPLE)
+    weights = W.weigh_counts(W.term_counts(corpus), W.document_count(corpus), only_ids=sample).select(
+        "doc_id", "term", "tfidf"
+    )
+    return S.summarize_records(sample, weights, weights_resolved=True)
 
 
 def write_summaries(spark: SparkSession, folder: str) -> DataFrame:
