@@ -440,6 +440,18 @@ FROM flagged f GROUP BY f.day"""
 )
 
 
+SUMMARY_COVERAGE_SQL = (
+    _CORPUS_SUMMARY
+    + f""",
+chosen_terms AS (SELECT DISTINCT doc_id, unnest({_tokens_expr('sentence')}) AS term FROM s_top),
+doc_terms AS (SELECT doc_id, term, tfidf FROM weights WHERE doc_id IN (SELECT doc_id FROM s_top))
+SELECT d.doc_id, count(*)::BIGINT AS terms, count(c.term)::BIGINT AS covered,
+  count(c.term)::DOUBLE / count(*)::DOUBLE AS term_share,
+  CASE WHEN sum(d.tfidf) > 0 THEN sum(CASE WHEN c.term IS NOT NULL THEN d.tfidf ELSE 0.0 END) / sum(d.tfidf) END AS weight_share
+FROM doc_terms d LEFT JOIN chosen_terms c USING (doc_id, term) GROUP BY d.doc_id"""
+)
+
+
 def expected_sql() -> dict[str, str]:
     """Query name to the SQL stating its expected result, where SQL can state it exactly."""
     return {
@@ -497,4 +509,5 @@ def expected_sql() -> dict[str, str]:
         "stream_tfidf_index": CORPUS_WEIGHTS_SQL,
         "stream_summarize_arrivals": SUMMARIZE_WITH_WEIGHTS_SQL,
         "stream_daily_intake": STREAM_DAILY_INTAKE_SQL,
+        "summary_coverage": SUMMARY_COVERAGE_SQL,
     }

@@ -10,7 +10,6 @@ stage of summarizing ``corpus_lines`` with its own weights.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from precis.functions.numbers import parse_long
 from precis.operators import audit
@@ -188,3 +187,10 @@ def upsert_summaries(spark: SparkSession, folder: str) -> DataFrame:
     table = fresh_folder(spark, "summaries-table")
     records = tables.records(spark, folder, tables.SAMPLE)
     return upsert.merge_batches_by_day(spark, table, records, supplied_weights_resolved(spark, folder))
+
+
+def summary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, terms, covered, term_share, weight_share)`` for each summarized corpus document."""
+    documents, weights = _corpus_documents(spark, folder)
+    chosen = S.top_sentences_per_document(S.score_candidates(S.candidate_sentences(documents), weights))
+    return S.summary_coverage(chosen, weights)

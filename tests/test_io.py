@@ -1,7 +1,5 @@
 """Text sources and sinks: byte offsets, exact round trips, no quoting, existing folders."""
 
-import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F

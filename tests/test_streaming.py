@@ -4,7 +4,6 @@ import os
 import time
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from precis.operators import summarize as S
