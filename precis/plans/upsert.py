@@ -7,16 +7,19 @@ applying a batch twice changes nothing and the order of equal texts does not
 matter. After all batches the published rows equal summarizing the greatest
 text of every key at once.
 
-Each merge writes a new version of the state as a Parquet folder and then a
-commit marker naming it; readers take the newest committed version, so a
-merge that stops half-way leaves the previous version in force.
+Layout: the state is split into hash buckets of the key. A merge rewrites
+only the buckets its batch touches, into a new version folder, and then
+commits a manifest naming the current folder of every bucket; untouched
+buckets keep pointing at the folders of earlier versions. Readers take the
+newest committed manifest, so a merge that stops half-way leaves the previous
+version in force, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precis.functions.numbers import parse_long
@@ -25,9 +28,14 @@ from precis.session import list_folder, read_marker, write_marker
 
 STATE_COLUMNS = ["doc_key", "text", "doc_id", "summary"]
 STATE_SCHEMA = "doc_key string, text string, doc_id bigint, summary string"
+BUCKETS = 64
 _VERSION_WIDTH = 8
 
 
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def _committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(
         int(name[len("_v") : -len(".committed")])
@@ -36,13 +44,30 @@ def _committed_versions(spark: SparkSession, table: str) -> list[int]:
     )
 
 
-def current_state(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed state ``(doc_key, text, doc_id, summary)``; empty before the first merge."""
+def _manifest(spark: SparkSession, table: str) -> tuple[int, dict[int, str]]:
+    """The newest committed version and its bucket-to-folder map."""
     versions = _committed_versions(spark, table)
     if not versions:
+        return 0, {}
+    text = read_marker(spark, f"{table}/_v{versions[-1]:0{_VERSION_WIDTH}d}.committed") or ""
+    folders = {}
+    for line in text.splitlines():
+        if line.strip():
+            bucket, folder = line.split("\t", 1)
+            folders[int(bucket)] = folder
+    return versions[-1], folders
+
+
+def _read_buckets(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    if not folders:
         return spark.createDataFrame([], STATE_SCHEMA)
-    folder = read_marker(spark, f"{table}/_v{versions[-1]:0{_VERSION_WIDTH}d}.committed")
-    return spark.read.parquet(f"{table}/{folder.strip()}")
+    return spark.read.schema(STATE_SCHEMA).parquet(*[f"{table}/{folder}" for folder in folders])
+
+
+def current_state(spark: SparkSession, table: str) -> DataFrame:
+    """The newest committed state ``(doc_key, text, doc_id, summary)``; empty before the first merge."""
+    _, folders = _manifest(spark, table)
+    return _read_buckets(spark, table, sorted(folders.values()))
 
 
 def published_summaries(spark: SparkSession, table: str) -> DataFrame:
@@ -50,20 +75,29 @@ def published_summaries(spark: SparkSession, table: str) -> DataFrame:
     return current_state(spark, table).filter(F.col("summary").isNotNull()).select("doc_key", "doc_id", "summary")
 
 
-def merge_batch(spark: SparkSession, table: str, batch_records: DataFrame, weights: DataFrame) -> bool:
+def merge_batch(
+    spark: SparkSession, table: str, batch_records: DataFrame, weights: DataFrame, buckets: int = BUCKETS
+) -> bool:
     """Merge one batch of records ``(doc_id, text)`` into the summaries table.
 
     ``weights`` must hold one weight per (doc_id, term). Ids that are not
     64-bit integers are left out. Returns True when a new version was
-    committed, False when the batch changed nothing.
+    committed, False when the batch changed nothing. ``buckets`` must stay
+    the same for the life of a table.
     """
-    batch = S.resolve_duplicate_keys(
-        batch_records.select("doc_id", "text").filter(parse_long("doc_id").isNotNull())
-    ).select(F.col("doc_id").alias("doc_key"), F.col("text").alias("new_text"))
-    state = current_state(spark, table)
-    winners = batch.join(state.select("doc_key", "text"), "doc_key", "left").filter(
-        F.col("text").isNull() | (F.col("new_text") > F.col("text"))
-    ).select("doc_key", F.col("new_text").alias("text"))
+    batch = (
+        S.resolve_duplicate_keys(batch_records.select("doc_id", "text").filter(parse_long("doc_id").isNotNull()))
+        .select(F.col("doc_id").alias("doc_key"), F.col("text").alias("new_text"))
+        .withColumn("bucket", _bucket(F.col("doc_key"), buckets))
+    )
+    version, folders = _manifest(spark, table)
+    touched = [row["bucket"] for row in batch.select("bucket").distinct().collect()]
+    state = _read_buckets(spark, table, sorted(folders[b] for b in touched if b in folders))
+    winners = (
+        batch.join(state.select("doc_key", "text"), "doc_key", "left")
+        .filter(F.col("text").isNull() | (F.col("new_text") > F.col("text")))
+        .select("doc_key", F.col("new_text").alias("text"))
+    )
     if winners.isEmpty():
         return False
     summaries = S.summarize_documents(winners.select(F.col("doc_key").alias("doc_id"), "text"), weights)
@@ -71,13 +105,19 @@ def merge_batch(spark: SparkSession, table: str, batch_records: DataFrame, weigh
         "doc_key", "text", parse_long("doc_key").alias("doc_id"), "summary"
     )
     kept = state.join(changed.select("doc_key"), "doc_key", "left_anti")
-    versions = _committed_versions(spark, table)
-    version = (versions[-1] + 1) if versions else 1
-    folder = f"state-{version:0{_VERSION_WIDTH}d}-{uuid.uuid4().hex}"
-    kept.select(*STATE_COLUMNS).unionByName(changed.select(*STATE_COLUMNS)).write.mode("errorifexists").parquet(
-        f"{table}/{folder}"
-    )
-    write_marker(spark, f"{table}/_v{version:0{_VERSION_WIDTH}d}.committed", folder)
+    new_version = version + 1
+    folder = f"v{new_version:0{_VERSION_WIDTH}d}-{uuid.uuid4().hex}"
+    rewritten = kept.select(*STATE_COLUMNS).unionByName(changed.select(*STATE_COLUMNS))
+    rewritten.withColumn("bucket", _bucket(F.col("doc_key"), buckets)).write.mode("errorifexists").partitionBy(
+        "bucket"
+    ).parquet(f"{table}/{folder}")
+    written = {
+        int(name.split("=", 1)[1]) for name in list_folder(spark, f"{table}/{folder}") if name.startswith("bucket=")
+    }
+    for bucket in written:
+        folders[bucket] = f"{folder}/bucket={bucket}"
+    manifest = "".join(f"{bucket}\t{path}\n" for bucket, path in sorted(folders.items()))
+    write_marker(spark, f"{table}/_v{new_version:0{_VERSION_WIDTH}d}.committed", manifest)
     return True
 
 

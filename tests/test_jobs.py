@@ -144,3 +144,18 @@ def test_distinct_sampling_on_large_sets(spark):
         doubled = values.unionByName(values)
         estimate = estimates.estimate_distinct(doubled, "v", target=20_000).collect()[0].estimate
         assert abs(estimate - n) <= 0.05 * max(n, 1), (n, estimate)
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    weights = spark.createDataFrame([("1", "a", 1.0)], "doc_id string, term string, tfidf double")
+    table = fresh_folder(spark, "test-buckets")
+    many = spark.createDataFrame([(str(i), f"a{i}. b") for i in range(200)], "doc_id string, text string")
+    assert upsert.merge_batch(spark, table, many, weights, buckets=16)
+    _, before = upsert._manifest(spark, table)
+    one = spark.createDataFrame([("7", "z. a")], "doc_id string, text string")
+    assert upsert.merge_batch(spark, table, one, weights, buckets=16)
+    _, after = upsert._manifest(spark, table)
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    state = {r.doc_key: r.text for r in upsert.current_state(spark, table).collect()}
+    assert len(state) == 200 and state["7"] == "z. a"
