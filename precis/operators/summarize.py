@@ -108,9 +108,14 @@ def sentence_scores(candidates: DataFrame, weighted_terms: DataFrame, k: int = T
 
 
 def dedupe_sentences(scored: DataFrame) -> DataFrame:
-    """Identical sentences of a document collapsed to the one at the largest position."""
-    last = F.max("pos").over(Window.partitionBy("doc_id", "sentence"))
-    return scored.withColumn("_last", last).filter(F.col("pos") == F.col("_last")).drop("_last")
+    """Identical sentences of a document collapsed to the one at the largest position.
+
+    Identical sentences have identical terms and so the same score; a hash
+    aggregate keeps the largest position without sorting sentence texts.
+    """
+    return scored.groupBy("doc_id", "sentence").agg(
+        F.max("pos").alias("pos"), F.max("score").alias("score")
+    ).select("doc_id", "pos", "sentence", "score")
 
 
 def top_sentences_per_document(scored: DataFrame, n: int = SENTENCES_PER_SUMMARY) -> DataFrame:

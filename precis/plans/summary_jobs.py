@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from precis.functions.numbers import parse_long
 from precis.operators import audit
 from precis.operators import summarize as S
-from precis.operators import weighting as W
 from precis.plans import ingest, tables, upsert
 from precis.session import fresh_folder
 from precis.sources.term_table import classify_term_lines, read_term_table as parse_term_lines
@@ -24,7 +23,7 @@ from precis.sources.writers import read_written_lines, write_summaries as write_
 def _corpus_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Resolved corpus documents and the corpus weights, sharing one read of the records."""
     records = tables.records(spark, folder)
-    return S.resolve_duplicate_keys(records.select("doc_id", "text")), W.corpus_weights(records)
+    return S.resolve_duplicate_keys(records.select("doc_id", "text")), tables.weights(spark, records)
 
 
 def _corpus_candidates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -133,13 +132,13 @@ def summarize_with_weights(spark: SparkSession, folder: str) -> DataFrame:
 def summarize_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id bigint, summary)``: the corpus weighted, then summarized with its own weights."""
     records = tables.records(spark, folder)
-    return S.summarize_records(records, W.corpus_weights(records), weights_resolved=True)
+    return S.summarize_records(records, tables.weights(spark, records), weights_resolved=True)
 
 
 def summarize_corpus_whole_body(spark: SparkSession, folder: str) -> DataFrame:
     """As ``summarize_corpus``, but sentences come from the whole body, tabs included."""
     records = tables.records(spark, folder)
-    return S.summarize_records(records, W.corpus_weights(records), cut_tab=False, weights_resolved=True)
+    return S.summarize_records(records, tables.weights(spark, records), cut_tab=False, weights_resolved=True)
 
 
 def weight_full_summarize_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,10 +149,7 @@ def weight_full_summarize_sample(spark: SparkSession, folder: str) -> DataFrame:
     """
     corpus = tables.records(spark, folder)
     sample = tables.records(spark, folder, tables.SAMPLE)
-    weights = W.weigh_counts(W.term_counts(corpus), W.document_count(corpus), only_ids=sample).select(
-        "doc_id", "term", "tfidf"
-    )
-    return S.summarize_records(sample, weights, weights_resolved=True)
+    return S.summarize_records(sample, tables.weights(spark, corpus, only_ids=sample), weights_resolved=True)
 
 
 def write_summaries(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from precis.operators import weighting as W
 from precis.session import fresh_folder
 from precis.sources.corpus import read_corpus
 from precis.sources.lines import distinct_lines, load_line_table
@@ -56,3 +57,16 @@ def store_table(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
 def supplied_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Rows ``(path, offset, doc_id, term, tfidf)`` of the supplied weight lines."""
     return read_term_table(lines(spark, folder, WEIGHTS))
+
+
+def weights(spark: SparkSession, records: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
+    """``(doc_id, term, tfidf)`` of the records, with the term counts stored once.
+
+    The counts feed both the term frequencies and the document frequencies;
+    storing them means the corpus is tokenized once even when the two branches
+    are planned differently (for instance when a filter on ids is pushed into
+    one of them). ``only_ids`` limits the weighted documents as in
+    ``weigh_counts``.
+    """
+    counts = store_table(spark, W.term_counts(records), "term-counts")
+    return W.weigh_counts(counts, W.document_count(records), only_ids).select("doc_id", "term", "tfidf")
