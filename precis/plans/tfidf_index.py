@@ -2,8 +2,8 @@
 
 Stages, each stored as ``id TAB term TAB value`` text like the final output:
 
-1. ``counts``: term counts per document, the record count N and the malformed
-   lines set aside (with path and offset);
+1. ``counts``: the lines parsed once, then term counts per document, the
+   record count N and the malformed lines set aside (with path and offset);
 2. ``tf``: augmented term frequencies, read from the stored counts;
 3. ``weights``: tf times idf, with document frequencies counted from the stored
    term frequencies and N read from stage 1.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from precis.functions.text import tab_fields
 from precis.operators import weighting as W
 from precis.session import list_folder, path_exists, read_marker, rename, write_marker
-from precis.sources.corpus import classify_corpus_lines, read_corpus
+from precis.sources.corpus import MALFORMED, RECORD, classify_corpus_lines
 from precis.sources.lines import distinct_lines
 from precis.sources.writers import write_lines, write_term_table
 
@@ -66,12 +66,16 @@ def _new_attempt() -> str:
 def _run_counts(spark: SparkSession, lines: DataFrame, work_dir: str) -> str:
     attempt = _new_attempt()
     folder = f"{work_dir}/counts/{attempt}"
-    distinct = distinct_lines(lines.select("path", "offset", "line"))
-    records = read_corpus(distinct)
+    # Lines are parsed once into the attempt folder; counts, N and the
+    # malformed lines are all read from there.
+    classified = classify_corpus_lines(distinct_lines(lines.select("path", "offset", "line")))
+    classified.write.mode("errorifexists").parquet(f"{folder}/lines")
+    parsed = spark.read.parquet(f"{folder}/lines")
+    records = parsed.filter(F.col("status") == RECORD)
     write_term_table(W.term_counts(records), f"{folder}/counts", "freq")
     write_lines(W.document_count(records).select(F.col("n_docs").cast("string").alias("line")), f"{folder}/n_docs")
-    malformed = classify_corpus_lines(distinct).filter(F.col("status") == "malformed")
-    malformed.select("path", "offset", "line").write.mode("errorifexists").parquet(f"{folder}/malformed")
+    malformed = parsed.filter(F.col("status") == MALFORMED).select("path", "offset", "line")
+    malformed.write.mode("errorifexists").parquet(f"{folder}/malformed")
     return _commit(spark, work_dir, "counts", attempt)
 
 
