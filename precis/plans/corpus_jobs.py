@@ -78,13 +78,13 @@ def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, term, tf, idf, tfidf)`` for every term of every corpus document."""
     records = tables.records(spark, folder)
-    counts = tables.store_table(spark, W.term_counts(records), "term-counts")
-    return W.weigh_counts(counts, W.document_count(records))
+    return W.weigh_counts(W.term_counts(records), W.document_count(records))
 
 
 def corpus_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id, term, tfidf)`` of the corpus lines."""
-    return tables.weights(spark, tables.records(spark, folder))
+    """``(doc_id, term, tfidf)`` of the corpus lines (one plan; term and document
+    frequencies share the counting shuffle)."""
+    return W.corpus_weights(tables.records(spark, folder))
 
 
 def build_tfidf_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,11 +62,12 @@ def supplied_weights(spark: SparkSession, folder: str) -> DataFrame:
 def weights(spark: SparkSession, records: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
     """``(doc_id, term, tfidf)`` of the records, with the term counts stored once.
 
-    The counts feed both the term frequencies and the document frequencies;
-    storing them means the corpus is tokenized once even when the two branches
-    are planned differently (for instance when a filter on ids is pushed into
-    one of them). ``only_ids`` limits the weighted documents as in
-    ``weigh_counts``.
+    The counts feed both the term frequencies and the document frequencies.
+    In a plain weighting plan the two branches share one counting shuffle, but
+    when weights feed a join that filters ids (summarizing keeps integer ids
+    only), Spark pushes that filter into the term-frequency branch and the
+    branches stop matching; storing the counts keeps the corpus tokenized once.
+    ``only_ids`` limits the weighted documents as in ``weigh_counts``.
     """
     counts = store_table(spark, W.term_counts(records), "term-counts")
     return W.weigh_counts(counts, W.document_count(records), only_ids).select("doc_id", "term", "tfidf")
