@@ -180,3 +180,12 @@ def test_ties_by_utf16_order(spark):
     ranked = [r.sentence for r in S.top_sentences_per_document(scored, 4).orderBy("rank").collect()]
     assert ranked == ["Zx", "ax", "\U0001F600x", "\ue000x"]
     assert S.summarize_documents(docs, no_weights).collect()[0].summary == "a. b."
+
+
+def test_strict_reading_fails_on_malformed_lines(spark):
+    good = lines_frame(spark, ["t<====>1<====>a", "", "t<====>2"])
+    assert read_corpus(good, strict=True).count() == 1
+    bad = lines_frame(spark, ["t<====>1<====>a", "no delimiter"])
+    with pytest.raises(Exception, match="malformed corpus line"):
+        read_corpus(bad, strict=True).collect()
+    assert read_corpus(bad).count() == 1
