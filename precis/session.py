@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     # instead of sorting both sides on string keys.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(64 << 20),
     "spark.sql.session.timeZone": "UTC",
+    # Batch jobs run without the web UI; stage and task times are in the event log.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -10,6 +10,7 @@ from precis.operators import summarize as S
 from precis.operators import weighting as W
 from precis.sources.corpus import classify_corpus_lines, read_corpus
 
+# A made-up corpus: blank line, token-free body, bodyless record, final periods.
 SMALL_CORPUS = [
     "Fruit<====>1<====>Apple apple banana. The cherry.",
     "Market<====>2<====>The banana date",
@@ -98,6 +99,7 @@ def test_tokens(spark, text, terms):
     assert df.select(tokens("text").alias("t")).collect()[0].t == terms
 
 
+# Made-up per-document weights shared by every body below.
 SUPPLIED = {"a": 1, "b": 2, "c": 3, "d": 4, "e": 5, "f": 6, "p": 1, "q": 1, "r": 1, "x": 20.5, "y": 30, "z": 40}
 
 SUPPLIED_CASES = [

@@ -13,6 +13,7 @@ from precis.plans import corpus_jobs, summary_jobs, tables, upsert
 from precis.plans.tfidf_index import StageStopped, build_tfidf_index, stage_attempts
 from precis.session import fresh_folder, write_marker
 
+# A made-up corpus with a repeated id, a padded id, a non-integer id and broken lines.
 CORPUS = [
     "T<====>1<====>alpha beta. gamma alpha. delta",
     "T<====>1<====>beta beta",
