@@ -116,9 +116,13 @@ def has_token(text: Column | str) -> Column:
 def sentence_pieces(text: Column | str) -> Column:
     """Split a body at every period-plus-space, dropping empty pieces at the end.
 
-    A body made only of delimiters leaves one empty piece.
+    A body made only of delimiters leaves one empty piece. The trailing
+    delimiters are looked for only when the body ends with one, so most
+    bodies go through a single regular-expression pass.
     """
-    return F.split(F.regexp_replace(_col(text), r"(\. )+\z", ""), r"\. ")
+    c = _col(text)
+    trimmed = F.when(c.endswith(SENTENCE_DELIMITER), F.regexp_replace(c, r"(\. )+\z", "")).otherwise(c)
+    return F.split(trimmed, r"\. ")
 
 
 def trim_control(text: Column | str) -> Column:
