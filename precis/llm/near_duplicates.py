@@ -9,8 +9,10 @@ arrival. Slots are grouped into bands; documents that share a band are
 candidates, and the exact Jaccard similarity of their shingles decides.
 
 Within a bucket of candidates nobody is compared with everybody: all are
-compared with the bucket's first and last document, and later only those that
-ended up in different classes are compared with each other.
+compared with the bucket's first and last document. Where that leaves several
+classes in a bucket, its documents are compared once more within the smaller
+buckets of those that share two bands. The work thus grows with the number of
+documents, however large a group of similar ones is.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 
 from precis.llm.common import RecentCache, stored
 
-SLOTS, ROWS = 64, 4  # 16 bands of 4 slots find a pair of similarity 0.8 with probability 0.9998
+# 24 bands of 6 slots find a pair of similarity 0.8 with probability 0.9993, one of 0.35 with 0.04.
+SLOTS, ROWS = 144, 6
 WORDS = 5
 PART = 400_000  # shingles signed at once in a task
 
@@ -147,6 +150,19 @@ def _similar(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFram
     return both.where(jaccard >= similarity).select("a", "b")
 
 
+def _stars(rows: DataFrame, bucket: list[str]) -> DataFrame:
+    """Pairs ``(a, b)``, a < b, of each id with the first and the last one of its buckets."""
+    ends = rows.groupBy(*bucket).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    pairs = rows.join(ends, bucket).select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b"))
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _mixed(rows: DataFrame, bucket: list[str]) -> DataFrame:
+    """The rows in buckets that hold more than one class."""
+    ends = rows.groupBy(*bucket).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    return rows.join(ends.select(*bucket), bucket)
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, class_id)`` of every row; ``class_id`` is the smallest ``doc_id`` of the class.
 
@@ -168,20 +184,18 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     stands = copies.where("id = first").select("id").distinct()
     bands = stored(signed.join(stands, "id").select("id", F.explode("bands").alias("band")).distinct(), "bands")
 
-    ends = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    stars = bands.join(ends, "band").select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b"))
-    stars = stars.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    stars = _stars(bands, ["band"])
     links = stored(_similar(stars, signed, similarity), "similar")
     labels = classes_of(links)
 
-    # Buckets that still hold several classes: compare across them, leaving out each bucket's largest class.
+    # Buckets that still hold several classes: go on in the smaller buckets of those that share two
+    # bands, where a similar pair has few others beside it.
     labelled = bands.join(labels, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
-    sizes = labelled.groupBy("band", "class").count()
-    largest = sizes.groupBy("band").agg(F.max(F.struct("count", "class")).alias("top"), F.count("*").alias("n")).where("n > 1")
-    open_rows = labelled.join(largest, "band").select("band", "id", "class", (F.col("class") == F.col("top.class")).alias("main"))
-    minor = open_rows.where("not main").select("band", F.col("id").alias("a"), F.col("class").alias("of_a"))
-    pairs = minor.join(open_rows.withColumnRenamed("id", "b"), "band").where("of_a != class and (main or a < b)")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    held = _mixed(labelled, ["band"]).groupBy("id", "class").agg(F.collect_set("band").alias("bands"))
+    twice = held.select("id", "class", "bands", F.explode("bands").alias("band")).select(
+        "id", "class", "band", F.explode(F.filter("bands", lambda other: other > F.col("band"))).alias("other")
+    )
+    pairs = _stars(_mixed(twice, ["band", "other"]), ["band", "other"])
     more = stored(_similar(pairs.join(stars, ["a", "b"], "left_anti"), signed, similarity), "similar")
     if not more.isEmpty():
         labels = classes_of(links.union(more))
