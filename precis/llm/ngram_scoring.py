@@ -191,7 +191,7 @@ def build_filter(counts: DataFrame, shift: int, bits: float = 8.0, limit: int =
     return CountFilter(np.frombuffer(b"".join(parts), np.uint8), starts, shift)
 
 
-def score_texts(documents: DataFrame, training: DataFrame, strength: float = 20.0, frequent: int = 1_000_000) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, strength: float = 20.0, frequent: int = 500_000) -> DataFrame:
     """Per row of ``documents`` its log10 probability under a model of the texts of ``training``.
 
     Columns: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
@@ -222,8 +222,8 @@ def score_texts(documents: DataFrame, training: DataFrame, strength: float = 20.
         if held > frequent:
             break
         least = 2 ** r["size"]
-    common = known.where(F.col("count") >= least).toPandas().sort_values("item")
-    common_items, common_counts = common["item"].to_numpy(np.int64), common["count"].to_numpy(np.float64)
+    common = known.where(F.col("count") >= least).toArrow().sort_by("item")
+    common_items, common_counts = common["item"].to_numpy(), common["count"].to_numpy().astype(np.float64)
     shared = spark.sparkContext.broadcast((build_filter(counts, shift), common_items, np.log10(common_counts + 1)))
     floor = float(np.log10(total + distinct + 1))
 
