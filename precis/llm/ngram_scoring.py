@@ -26,7 +26,7 @@ from precis.llm.near_duplicates import mix
 END = np.uint64(0x5851F42D4C957F2D)  # the end of a text, as a token
 BASE = 1.5  # ratio between two steps of the count scale
 PROBES = 4
-PART = 2_000_000  # tokens that a task counts before it hands them on
+PART = 1_000_000  # tokens that a task counts before it hands them on
 
 
 def token_hashes(cache: dict, text: str | None) -> np.ndarray:
@@ -137,7 +137,7 @@ def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return items[first], np.add.reduceat(counts.astype(np.int64), first)
 
 
-def ngram_counts(texts: DataFrame, per_segment: int = 4_000_000) -> tuple[DataFrame, int]:
+def ngram_counts(texts: DataFrame, per_segment: int = 1_000_000) -> tuple[DataFrame, int]:
     """Exact counts ``(kind, segment, items, counts)`` as packed integers, and the segments' bit shift.
 
     ``kind`` is 1 for tokens and 2 for pairs. The number of segments follows
