@@ -94,7 +94,9 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard: int
     shards = max(1, -(-vectors.count() // shard))
     blocks = max(1, -(-queries.count() // block))
     points = vectors.withColumn("shard", part_of("id", shards))
-    asked = queries.withColumn("home", part_of("id", shards)).withColumn("least", F.lit(float("-inf")))
+    # New column identities, as the queries may come from the same table as the vectors.
+    own = queries.select(F.col("id").alias("id"), F.col("vector").alias("vector"))
+    asked = own.withColumn("home", part_of("id", shards)).withColumn("least", F.lit(float("-inf")))
 
     def search(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         ids, values, _ = matrix(points)

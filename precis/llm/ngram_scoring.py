@@ -26,7 +26,7 @@ from precis.llm.near_duplicates import mix
 END = np.uint64(0x5851F42D4C957F2D)  # the end of a text, as a token
 BASE = 1.5  # ratio between two steps of the count scale
 PROBES = 4
-PART = 1_000_000  # tokens that a task counts before it hands them on
+PART = 500_000  # tokens that a task counts before it hands them on
 
 
 def token_hashes(cache: dict, text: str | None) -> np.ndarray:
@@ -42,7 +42,7 @@ def token_hashes(cache: dict, text: str | None) -> np.ndarray:
 
 
 def word_cache() -> RecentCache:
-    return RecentCache(xxhash.xxh64_intdigest, 200_000)
+    return RecentCache(xxhash.xxh64_intdigest, 100_000)
 
 
 def pair_hashes(tokens: np.ndarray) -> np.ndarray:
@@ -62,12 +62,23 @@ def count_at(step: np.ndarray) -> np.ndarray:
     return np.where(step > 0, (low + np.maximum(low, np.ceil(BASE**step - 1e-9) - 1)) / 2, 0.0)
 
 
-def slots(items: np.ndarray, step: np.ndarray | int, size: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The bits that stand for an n-gram at a step, in a segment of ``size`` bits."""
-    draw = mix(items + np.uint64(0xD1B54A32D192ED03) * np.asarray(step).astype(np.uint64))
-    skip = mix(draw) | np.uint64(1)
-    for i in range(PROBES):
-        yield ((draw + np.uint64(i) * skip) % np.asarray(size).astype(np.uint64)).astype(np.int64)
+def slots(items: np.ndarray, step: int, size: np.ndarray | int) -> Iterator[np.ndarray]:
+    """The bits that stand for n-grams at a step, in segments of ``size`` bits.
+
+    After each of them the caller may send which n-grams still matter.
+    """
+    draw = mix(items + np.uint64(0xD1B54A32D192ED03 * step % 2**64))
+    size = np.broadcast_to(np.asarray(size, np.uint64), items.shape)
+    at, skip = draw % size, None
+    for _ in range(PROBES):
+        kept = yield at.astype(np.int64)
+        if kept is not None:
+            draw, size, at = draw[kept], size[kept], at[kept]
+            skip = None if skip is None else skip[kept]
+        if skip is None:
+            skip = mix(draw) % size
+        at = at + skip
+        at -= size * (at >= size)
 
 
 @dataclass
@@ -86,11 +97,14 @@ class CountFilter:
         live, step = np.flatnonzero(size > 0), 0
         while len(live):
             step += 1
-            yes = np.ones(len(live), bool)
-            for slot in slots(items[live], step, size[live]):
+            places = slots(items[live], step, size[live])
+            slot = next(places)
+            for probe in range(PROBES):
                 at = slot + start[live]
-                yes &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            live = live[yes]
+                yes = (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                live = live[yes]
+                if probe < PROBES - 1:
+                    slot = places.send(yes)
             found[live] = step
         return count_at(found)
 
