@@ -98,8 +98,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(contents, pa.binary()),
                 pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * bands.shape[1], bands.ravel()),
                 pa.ListArray.from_arrays(ends, np.concatenate(short)),
+                pa.array(np.diff(ends), pa.int32()),
             ],
-            ["id", "content", "bands", "shingles"],
+            ["id", "content", "bands", "shingles", "size"],
         )
 
     for batch in batches:
@@ -142,8 +143,12 @@ def classes_of(links: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets have at least the given Jaccard similarity."""
+    # Sets whose sizes differ too much cannot be similar; only the other pairs take a set along.
+    sizes = signed.select("id", "size")
+    sized = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+    near = sized.where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")).select("a", "b").distinct()
     sets = signed.select("id", "shingles")
-    left = pairs.join(sets, pairs.a == sets.id).select("a", "b", F.col("shingles").alias("left"))
+    left = near.join(sets, near.a == sets.id).select("a", "b", F.col("shingles").alias("left"))
     both = left.join(sets, left.b == sets.id)
     common = F.size(F.array_intersect("left", "shingles"))
     jaccard = common / (F.size("left") + F.size("shingles") - common)
@@ -151,10 +156,21 @@ def _similar(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFram
 
 
 def _stars(rows: DataFrame, bucket: list[str]) -> DataFrame:
-    """Pairs ``(a, b)``, a < b, of each id with the first and the last one of its buckets."""
-    ends = rows.groupBy(*bucket).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    pairs = rows.join(ends, bucket).select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b"))
-    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    """Pairs ``(a, b)``, a < b, of each id with the first and the last one of its buckets.
+
+    ``rows`` holds the ids with their classes so far; ids of one class are not paired.
+    """
+    member = F.struct("id", "class")
+    ends = rows.groupBy(*bucket).agg(
+        F.min(member).alias("low"), F.max(member).alias("high"), F.min("class").alias("least"), F.max("class").alias("most")
+    )
+    ends = ends.where("least != most").select(*(F.col(name).alias(f"of_{name}") for name in bucket), "low", "high")
+    same = F.lit(True)
+    for name in bucket:
+        same &= F.col(name) == F.col(f"of_{name}")
+    joined = rows.join(ends, same & ((F.col("class") != F.col("low.class")) | (F.col("class") != F.col("high.class"))))
+    pairs = joined.select("id", "class", F.explode(F.array("low", "high")).alias("end")).where("class != end.class")
+    return pairs.select(F.least("id", "end.id").alias("a"), F.greatest("id", "end.id").alias("b")).distinct()
 
 
 def _mixed(rows: DataFrame, bucket: list[str]) -> DataFrame:
@@ -175,7 +191,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     worded = rows.where("id is not null and text is not null")
     signed = stored(
-        worded.mapInArrow(_sign, "id long, content binary, bands array<long>, shingles array<int>"), "signatures"
+        worded.mapInArrow(_sign, "id long, content binary, bands array<long>, shingles array<int>, size int"), "signatures"
     )
     # Copies: one document stands for all that have the same words.
     content = signed.select("id", "content")
@@ -184,7 +200,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     stands = copies.where("id = first").select("id").distinct()
     bands = stored(signed.join(stands, "id").select("id", F.explode("bands").alias("band")).distinct(), "bands")
 
-    stars = _stars(bands, ["band"])
+    stars = _stars(bands.withColumn("class", F.col("id")), ["band"])
     links = stored(_similar(stars, signed, similarity), "similar")
     labels = classes_of(links)
 
@@ -195,7 +211,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     twice = held.select("id", "class", "bands", F.explode("bands").alias("band")).select(
         "id", "class", "band", F.explode(F.filter("bands", lambda other: other > F.col("band"))).alias("other")
     )
-    pairs = _stars(_mixed(twice, ["band", "other"]), ["band", "other"])
+    pairs = _stars(twice, ["band", "other"])
     more = stored(_similar(pairs.join(stars, ["a", "b"], "left_anti"), signed, similarity), "similar")
     if not more.isEmpty():
         labels = classes_of(links.union(more))
