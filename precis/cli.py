@@ -24,45 +24,54 @@ from __future__ import annotations
 
 import argparse
 import sys
+import uuid
 
 from pyspark.sql import SparkSession
 
 from precis.functions.numbers import parse_long
 from precis.operators import summarize as S
-from precis.plans.tfidf_index import build_tfidf_index
-from precis.session import build_session, path_exists
-from precis.sources.corpus import corpus_quarantine, read_corpus
-from precis.sources.lines import distinct_lines, read_text_lines
+from precis.plans.tfidf_index import build_tfidf_index, is_made_from
+from precis.session import build_session, path_exists, rename
+from precis.sources.corpus import corpus_quarantine, malformed_ids, read_corpus
+from precis.sources.lines import scan_text_lines
 from precis.sources.term_table import read_term_table, term_quarantine
 from precis.sources.writers import write_summaries
 
 
 def weigh(spark: SparkSession, corpus: str, out: str) -> None:
-    build_tfidf_index(spark, read_text_lines(spark, corpus), out)
+    build_tfidf_index(spark, scan_text_lines(spark, corpus), out)
 
 
 def summarize(spark: SparkSession, weights: str, corpus: str, out: str, strict: bool = False) -> None:
-    if path_exists(spark, out):
-        raise FileExistsError(f"output folder already exists: {out}")
-    corpus_lines = distinct_lines(read_text_lines(spark, corpus))
-    weight_lines = distinct_lines(read_text_lines(spark, weights))
+    malformed = f"{out}.malformed"
+    for folder in (out, malformed):
+        if path_exists(spark, folder):
+            raise FileExistsError(f"output folder already exists: {folder}")
+    corpus_lines, weight_lines = scan_text_lines(spark, corpus), scan_text_lines(spark, weights)
     records = read_corpus(corpus_lines, strict=strict)
+    # Outputs get their names only once complete, so a failed command can run again.
+    unfinished = f"._writing-{uuid.uuid4().hex}"
     if strict:
         bad_ids = records.filter(parse_long("doc_id").isNull()).limit(1).collect()
         if bad_ids:
             raise ValueError(f"document id is not an integer: {bad_ids[0].doc_id!r}")
     else:
-        corpus_quarantine(corpus_lines).write.parquet(f"{out}.malformed/corpus")
-        term_quarantine(weight_lines).write.parquet(f"{out}.malformed/weights")
-        records.filter(parse_long("doc_id").isNull()).select("path", "offset", "doc_id").write.parquet(
-            f"{out}.malformed/ids"
-        )
-    write_summaries(S.summarize_records(records, read_term_table(weight_lines, strict=strict)), out)
+        corpus_quarantine(corpus_lines).write.parquet(f"{malformed}{unfinished}/corpus")
+        term_quarantine(weight_lines).write.parquet(f"{malformed}{unfinished}/weights")
+        malformed_ids(corpus_lines).write.parquet(f"{malformed}{unfinished}/ids")
+    write_summaries(S.summarize_records(records, read_term_table(weight_lines, strict=strict)), out + unfinished)
+    rename(spark, out + unfinished, out)
+    if not strict:
+        rename(spark, malformed + unfinished, malformed)
 
 
 def summarize_corpus(spark: SparkSession, corpus: str, out: str, strict: bool = False) -> None:
     weights_dir = f"{out}.weights"
-    weigh(spark, corpus, weights_dir)
+    if path_exists(spark, out):
+        raise FileExistsError(f"output folder already exists: {out}")
+    # Weights of the same corpus may be there from a run that failed while summarizing.
+    if not is_made_from(spark, weights_dir, scan_text_lines(spark, corpus)):
+        weigh(spark, corpus, weights_dir)
     summarize(spark, weights_dir, corpus, out, strict)
 
 

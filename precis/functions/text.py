@@ -63,15 +63,6 @@ def strip_trailing_delimiters(line: Column | str) -> Column:
     return F.when(c.endswith(RECORD_DELIMITER), F.regexp_replace(c, trailing, "")).otherwise(c)
 
 
-def record_fields(line: Column | str) -> Column:
-    """Split a corpus line on the record delimiter.
-
-    Delimiters that end the line are removed first, so ``t<====>7<====>`` has
-    two fields while ``t<====>7<====><====>x`` has four.
-    """
-    return F.split(strip_trailing_delimiters(line), RECORD_DELIMITER)
-
-
 def field_count(stripped: Column) -> Column:
     """Number of fields of a line already stripped of trailing delimiters.
 

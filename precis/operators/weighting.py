@@ -36,6 +36,11 @@ def tokenize_corpus(records: DataFrame) -> DataFrame:
     return records.select("path", "offset", "doc_id", F.posexplode(tokens("text")).alias("seq", "term"))
 
 
+def record_terms(records: DataFrame) -> DataFrame:
+    """``(doc_id, term)``: the distinct terms of every record."""
+    return records.select("doc_id", F.explode(F.array_distinct(tokens("text"))).alias("term"))
+
+
 def term_counts(records: DataFrame) -> DataFrame:
     """``(doc_id, term, freq)``: occurrences of each term over all records of an id."""
     return (
@@ -96,16 +101,9 @@ def tfidf_weights(tf: DataFrame, idf: DataFrame) -> DataFrame:
     )
 
 
-def weigh_counts(counts: DataFrame, n_docs: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
-    """Weights ``(doc_id, term, tf, idf, tfidf)`` from term counts and the record count.
-
-    ``only_ids`` (a frame with a ``doc_id`` column) limits the output to those
-    documents: document frequencies and N still come from all counts, but term
-    frequencies and the idf join are computed for the listed documents only.
-    """
+def weigh_counts(counts: DataFrame, n_docs: DataFrame) -> DataFrame:
+    """Weights ``(doc_id, term, tf, idf, tfidf)`` from term counts and the record count."""
     idf = inverse_document_frequency(attach_corpus_size(document_frequency(counts), n_docs))
-    if only_ids is not None:
-        counts = counts.join(only_ids.select("doc_id").distinct(), "doc_id", "left_semi")
     return tfidf_weights(augmented_tf(max_term_frequency(counts)), idf)
 
 

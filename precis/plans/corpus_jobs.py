@@ -20,8 +20,10 @@ from precis.sources.writers import read_written_lines, write_term_table as write
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Document records ``(path, offset, title, doc_id, text)`` of the corpus lines."""
-    return tables.records(spark, folder).select(*C.RECORD_COLUMNS)
+    """Document records ``(path, offset, title, doc_id, text)`` of the corpus lines; malformed lines are set aside."""
+    lines = tables.lines(spark, folder)
+    tables.store_table(spark, C.corpus_quarantine(lines), "malformed-corpus-lines")
+    return C.read_corpus(lines)
 
 
 def drop_blank_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +32,10 @@ def drop_blank_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_bodyless_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, offset, line, n_fields)``: corpus lines that have a body field."""
-    return C.drop_bodyless_records(tables.lines(spark, folder))
+    """``(path, offset, line, n_fields)``: corpus lines that have a body field; malformed lines are set aside."""
+    lines = tables.lines(spark, folder)
+    tables.store_table(spark, C.corpus_quarantine(lines), "malformed-corpus-lines")
+    return C.drop_bodyless_records(lines)
 
 
 def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +116,10 @@ def top_terms_per_document(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_documents_per_term(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, rank, doc_id, tfidf)``: each term's ten best documents."""
-    return ranking.best_documents_per_term(corpus_weights(spark, folder), 10)
+    records = tables.records(spark, folder)
+    counts = W.term_counts(records)
+    idf = W.inverse_document_frequency(W.attach_corpus_size(W.document_frequency(counts), W.document_count(records)))
+    return ranking.best_documents_per_term(W.augmented_tf(W.max_term_frequency(counts)), idf, 10)
 
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,20 +153,19 @@ def document_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, doc_freq_est)``."""
-    records = tables.records(spark, folder)
-    return estimates.approx_document_frequency(W.tokenize_corpus(records).select("doc_id", "term"))
+    return estimates.approx_document_frequency(W.record_terms(tables.records(spark, folder)))
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """One row ``(vocabulary_est, ids_est)``."""
     records = tables.records(spark, folder)
-    return estimates.approx_vocabulary_size(records, W.tokenize_corpus(records).select("doc_id", "term"))
+    return estimates.approx_vocabulary_size(records, W.record_terms(records))
 
 
 def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, share_est)`` for terms in about one percent of the ids or more."""
     records = tables.records(spark, folder)
-    return estimates.approx_frequent_terms(records, W.tokenize_corpus(records).select("doc_id", "term"))
+    return estimates.approx_frequent_terms(records, W.record_terms(records))
 
 
 def sample_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,19 +11,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from precis.functions.numbers import parse_long
 from precis.operators import audit
 from precis.operators import summarize as S
+from precis.operators import weighting as W
 from precis.plans import ingest, tables, upsert
 from precis.session import fresh_folder
-from precis.sources.term_table import classify_term_lines, read_term_table as parse_term_lines
-from precis.sources.writers import read_written_lines, write_summaries as write_summary_lines
+from precis.sources.corpus import corpus_quarantine, malformed_ids
+from precis.sources.term_table import classify_term_lines, read_term_table as parse_term_lines, term_quarantine
+from precis.sources.writers import read_summaries, read_written_lines, write_summaries as write_summary_lines
 
 
 def _corpus_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Resolved corpus documents and the corpus weights, sharing one read of the records."""
-    records = tables.records(spark, folder)
-    return S.resolve_duplicate_keys(records.select("doc_id", "text")), tables.weights(spark, records)
+    records = tables.stored_documents(spark, folder)
+    return S.resolve_duplicate_keys(records), tables.weights(spark, records)
+
+
+def _set_aside(spark: SparkSession, folder: str, name: str) -> None:
+    """Store the malformed lines of a corpus table and the lines whose id is not an integer."""
+    lines = tables.lines(spark, folder, name)
+    tables.store_table(spark, corpus_quarantine(lines), f"malformed-{name}")
+    tables.store_table(spark, malformed_ids(lines), f"malformed-ids-{name}")
+
+
+def _written(spark: SparkSession, summaries: DataFrame) -> DataFrame:
+    """Summaries written as ``id TAB summary`` text and read back."""
+    out_dir = fresh_folder(spark, "summaries")
+    write_summary_lines(summaries, out_dir)
+    return read_summaries(spark, out_dir)
 
 
 def _corpus_candidates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -32,8 +47,10 @@ def _corpus_candidates(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 
 def read_term_table(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, offset, doc_id, term, tfidf)``: parsed supplied weight lines."""
-    return tables.supplied_weights(spark, folder)
+    """``(path, offset, doc_id, term, tfidf)``: parsed supplied weight lines; malformed lines are set aside."""
+    lines = tables.lines(spark, folder, tables.WEIGHTS)
+    tables.store_table(spark, term_quarantine(lines), "malformed-weight-lines")
+    return parse_term_lines(lines)
 
 
 def weight_table_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,62 +137,70 @@ def assemble_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical_doc_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id bigint, summary)``: assembled summaries with integer ids."""
-    return S.canonical_doc_ids(assemble_summaries(spark, folder))
+    """``(doc_id bigint, summary)``: assembled summaries with integer ids; the others are set aside with their raw id."""
+    summaries = tables.store_table(spark, assemble_summaries(spark, folder), "assembled-summaries")
+    tables.store_table(spark, S.malformed_doc_ids(summaries), "malformed-summary-ids")
+    return S.canonical_doc_ids(summaries)
 
 
-def summarize_with_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id bigint, summary)``: sample documents summarized with the supplied weights."""
+def sample_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id bigint, summary)`` of the sample with the supplied weights, as a plan that writes nothing."""
     return S.summarize_records(tables.records(spark, folder, tables.SAMPLE), tables.supplied_weights(spark, folder))
 
 
+def corpus_summaries(spark: SparkSession, folder: str, cut_tab: bool = True) -> DataFrame:
+    """``(doc_id bigint, summary)`` of the corpus with its own weights, before they are written."""
+    records = tables.stored_documents(spark, folder)
+    return S.summarize_records(records, tables.weights(spark, records), cut_tab=cut_tab, weights_resolved=True)
+
+
+def summarize_with_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id bigint, summary)``: sample documents summarized with the supplied weights.
+
+    The summaries are written as text; malformed corpus lines, weight lines and ids are set aside.
+    """
+    _set_aside(spark, folder, tables.SAMPLE)
+    tables.store_table(spark, term_quarantine(tables.lines(spark, folder, tables.WEIGHTS)), "malformed-weight-lines")
+    return _written(spark, sample_summaries(spark, folder))
+
+
 def summarize_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id bigint, summary)``: the corpus weighted, then summarized with its own weights."""
-    records = tables.records(spark, folder)
-    return S.summarize_records(records, tables.weights(spark, records), weights_resolved=True)
+    """``(doc_id bigint, summary)``: the corpus weighted, then summarized with its own weights and written as text."""
+    return _written(spark, corpus_summaries(spark, folder))
 
 
 def summarize_corpus_whole_body(spark: SparkSession, folder: str) -> DataFrame:
     """As ``summarize_corpus``, but sentences come from the whole body, tabs included."""
-    records = tables.records(spark, folder)
-    return S.summarize_records(records, tables.weights(spark, records), cut_tab=False, weights_resolved=True)
+    return _written(spark, corpus_summaries(spark, folder, cut_tab=False))
 
 
 def weight_full_summarize_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id bigint, summary)``: the sample summarized with weights of the full corpus.
+    """``(doc_id bigint, summary)``: the full corpus weighted, then the sample summarized with those weights.
 
-    Only the sample's documents are weighted; the document frequencies and N
-    behind their idf still come from the whole corpus.
+    The weights of every corpus document are stored, then the summaries are written as text.
     """
-    corpus = tables.records(spark, folder)
+    weights = tables.store_table(spark, W.corpus_weights(tables.records(spark, folder)), "corpus-weights")
     sample = tables.records(spark, folder, tables.SAMPLE)
-    return S.summarize_records(sample, tables.weights(spark, corpus, only_ids=sample), weights_resolved=True)
+    return _written(spark, S.summarize_records(sample, weights, weights_resolved=True))
 
 
 def write_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sample's summaries as ``id TAB summary`` text; the written lines read back."""
     out_dir = fresh_folder(spark, "summaries")
-    write_summary_lines(summarize_with_weights(spark, folder), out_dir)
+    write_summary_lines(sample_summaries(spark, folder), out_dir)
     return read_written_lines(spark, out_dir)
 
 
-def malformed_summary_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Sample ids that are not 64-bit integers, set aside with their raw text."""
-    ids = tables.records(spark, folder, tables.SAMPLE).select("doc_id").distinct()
-    return ids.filter(parse_long("doc_id").isNull())
-
-
 def supplied_weights_resolved(spark: SparkSession, folder: str) -> DataFrame:
     """One supplied weight per (doc_id, term), the largest."""
     return S.resolve_duplicate_weights(parse_term_lines(tables.lines(spark, folder, tables.WEIGHTS)))
 
 
-
 def ingest_weight_table(spark: SparkSession, folder: str) -> DataFrame:
     """Load the supplied weight lines into a fresh weight table and quarantine; every line with its status."""
     weights, quarantine = fresh_folder(spark, "weights"), fresh_folder(spark, "weight-quarantine")
     ingest.ingest_weight_lines(spark, tables.raw_lines(spark, folder, tables.WEIGHTS), weights, quarantine)
-    return ingest.read_ingested(spark, weights, quarantine, ingest.WEIGHT_TABLE_COLUMNS)
+    return ingest.read_ingested_weights(spark, weights, quarantine)
 
 
 def upsert_summaries(spark: SparkSession, folder: str) -> DataFrame:

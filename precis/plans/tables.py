@@ -37,14 +37,16 @@ def lines(spark: SparkSession, folder: str, name: str = CORPUS) -> DataFrame:
 def records(spark: SparkSession, folder: str, name: str = CORPUS) -> DataFrame:
     """Document records ``(path, offset, title, doc_id, text[, modified_at])`` of a corpus line table.
 
-    The lines are parsed once and stored as a typed Parquet document table in
-    the shared folder; every later branch of a plan (counting, weighting,
-    summarizing) reads the columns it needs from that table instead of
-    scanning and parsing the raw lines again.
+    Nothing is written: the plan that uses the records reads only what it needs.
     """
     table = lines(spark, folder, name)
     extra = ("modified_at",) if "modified_at" in table.columns else ()
-    return store_table(spark, read_corpus(table, extra=extra), f"{name}-records")
+    return read_corpus(table, extra=extra)
+
+
+def stored_documents(spark: SparkSession, folder: str, name: str = CORPUS) -> DataFrame:
+    """``(doc_id, text)`` of every record, parsed once and stored for plans that read the texts several times."""
+    return store_table(spark, records(spark, folder, name).select("doc_id", "text"), f"{name}-documents")
 
 
 def store_table(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
@@ -59,7 +61,7 @@ def supplied_weights(spark: SparkSession, folder: str) -> DataFrame:
     return read_term_table(lines(spark, folder, WEIGHTS))
 
 
-def weights(spark: SparkSession, records: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
+def weights(spark: SparkSession, records: DataFrame) -> DataFrame:
     """``(doc_id, term, tfidf)`` of the records, with the term counts stored once.
 
     The counts feed both the term frequencies and the document frequencies.
@@ -67,7 +69,6 @@ def weights(spark: SparkSession, records: DataFrame, only_ids: DataFrame | None
     when weights feed a join that filters ids (summarizing keeps integer ids
     only), Spark pushes that filter into the term-frequency branch and the
     branches stop matching; storing the counts keeps the corpus tokenized once.
-    ``only_ids`` limits the weighted documents as in ``weigh_counts``.
     """
     counts = store_table(spark, W.term_counts(records), "term-counts")
-    return W.weigh_counts(counts, W.document_count(records), only_ids).select("doc_id", "term", "tfidf")
+    return W.weigh_counts(counts, W.document_count(records)).select("doc_id", "term", "tfidf")

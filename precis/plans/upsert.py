@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from precis.functions.numbers import parse_long
 from precis.operators import summarize as S
-from precis.session import list_folder, read_marker, write_marker
+from precis.session import fresh_folder, list_folder, read_marker, write_marker
 
 STATE_COLUMNS = ["doc_key", "text", "doc_id", "summary"]
 STATE_SCHEMA = "doc_key string, text string, doc_id bigint, summary string"
+# Buckets of a new table unless its first merge names another number. A merge
+# rewrites whole buckets, so a table should have several times as many buckets as
+# a usual batch has documents, as long as they stay megabytes large.
 BUCKETS = 64
 _VERSION_WIDTH = 8
 
@@ -44,18 +47,15 @@ def _committed_versions(spark: SparkSession, table: str) -> list[int]:
     )
 
 
-def _manifest(spark: SparkSession, table: str) -> tuple[int, dict[int, str]]:
-    """The newest committed version and its bucket-to-folder map."""
+def _manifest(spark: SparkSession, table: str) -> tuple[int, int | None, dict[int, str]]:
+    """The newest committed version, the table's number of buckets and its bucket-to-folder map."""
     versions = _committed_versions(spark, table)
     if not versions:
-        return 0, {}
+        return 0, None, {}
     text = read_marker(spark, f"{table}/_v{versions[-1]:0{_VERSION_WIDTH}d}.committed") or ""
-    folders = {}
-    for line in text.splitlines():
-        if line.strip():
-            bucket, folder = line.split("\t", 1)
-            folders[int(bucket)] = folder
-    return versions[-1], folders
+    buckets, *rest = text.splitlines()
+    folders = dict(line.split("\t", 1) for line in rest)
+    return versions[-1], int(buckets), {int(bucket): folder for bucket, folder in folders.items()}
 
 
 def _read_buckets(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
@@ -66,7 +66,7 @@ def _read_buckets(spark: SparkSession, table: str, folders: list[str]) -> DataFr
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
     """The newest committed state ``(doc_key, text, doc_id, summary)``; empty before the first merge."""
-    _, folders = _manifest(spark, table)
+    _, _, folders = _manifest(spark, table)
     return _read_buckets(spark, table, sorted(folders.values()))
 
 
@@ -82,15 +82,16 @@ def merge_batch(
 
     ``weights`` must hold one weight per (doc_id, term). Ids that are not
     64-bit integers are left out. Returns True when a new version was
-    committed, False when the batch changed nothing. ``buckets`` must stay
-    the same for the life of a table.
+    committed, False when the batch changed nothing. ``buckets`` applies to the
+    first merge only; the table keeps that number.
     """
+    version, stored_buckets, folders = _manifest(spark, table)
+    buckets = stored_buckets or buckets
     batch = (
         S.resolve_duplicate_keys(batch_records.select("doc_id", "text").filter(parse_long("doc_id").isNotNull()))
         .select(F.col("doc_id").alias("doc_key"), F.col("text").alias("new_text"))
         .withColumn("bucket", _bucket(F.col("doc_key"), buckets))
     )
-    version, folders = _manifest(spark, table)
     touched = [row["bucket"] for row in batch.select("bucket").distinct().collect()]
     state = _read_buckets(spark, table, sorted(folders[b] for b in touched if b in folders))
     winners = (
@@ -116,19 +117,25 @@ def merge_batch(
     }
     for bucket in written:
         folders[bucket] = f"{folder}/bucket={bucket}"
-    manifest = "".join(f"{bucket}\t{path}\n" for bucket, path in sorted(folders.items()))
+    manifest = f"{buckets}\n" + "".join(f"{bucket}\t{path}\n" for bucket, path in sorted(folders.items()))
     write_marker(spark, f"{table}/_v{new_version:0{_VERSION_WIDTH}d}.committed", manifest)
     return True
 
 
-def merge_batches_by_day(spark: SparkSession, table: str, records: DataFrame, weights: DataFrame) -> DataFrame:
+def merge_batches_by_day(
+    spark: SparkSession, table: str, records: DataFrame, weights: DataFrame, buckets: int = BUCKETS
+) -> DataFrame:
     """Merge records into the table one batch per calendar day of ``modified_at``, in day order.
 
-    ``records`` carries ``modified_at``; only the list of days is brought to
-    the driver. Returns the published summaries.
+    The records are stored by day once, and so are the weights, so a merge
+    reads its own day only. Only the list of days is brought to the driver.
+    Returns the published summaries.
     """
-    with_day = records.withColumn("_day", F.to_date("modified_at"))
-    days = [row["_day"] for row in with_day.select("_day").distinct().orderBy("_day").collect()]
+    by_day, stored_weights = fresh_folder(spark, "records-by-day"), fresh_folder(spark, "merge-weights")
+    records.select("doc_id", "text", F.to_date("modified_at").alias("day")).write.partitionBy("day").parquet(by_day)
+    weights.write.parquet(stored_weights)
+    days = sorted(name for name in list_folder(spark, by_day) if name.startswith("day="))
     for day in days:
-        merge_batch(spark, table, with_day.filter(F.col("_day") == F.lit(day)), weights)
+        batch = spark.read.schema("doc_id string, text string").parquet(f"{by_day}/{day}")
+        merge_batch(spark, table, batch, spark.read.parquet(stored_weights), buckets)
     return published_summaries(spark, table)

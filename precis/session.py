@@ -20,6 +20,11 @@ RECOMMENDED_CONF = {
     # Joins whose every partition has a small build side run as hash joins
     # instead of sorting both sides on string keys.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(64 << 20),
+    # Joins reuse data already partitioned by some of their keys (sentences of a
+    # document by its id) instead of shuffling it again by all of them.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Sketch aggregates hold many groups in memory before they fall back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     "spark.sql.session.timeZone": "UTC",
     # Batch jobs run without the web UI; stage and task times are in the event log.
     "spark.ui.enabled": "false",
@@ -85,13 +90,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, creating it or failing if it exists."""
+    """Write a small text file whole or not at all; fails if it exists.
+
+    The text goes to a temporary name first and is then renamed, so a job
+    killed while writing leaves no half-written marker behind.
+    """
     fs, p = _fs(spark, path)
-    stream = fs.create(p, False)
+    if fs.exists(p):
+        raise FileExistsError(f"marker already exists: {path}")
+    temporary = f"{path.rsplit('/', 1)[0]}/_writing-{uuid.uuid4().hex}"
+    stream = fs.create(_fs(spark, temporary)[1], False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    rename(spark, temporary, path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from precis.functions.numbers import parse_long
 from precis.functions.text import field_count, is_blank, record_field, strip_line_end, strip_trailing_delimiters
+from precis.sources.lines import located_lines
 
 BLANK, MALFORMED, BODYLESS, RECORD = "blank", "malformed", "bodyless", "record"
 
@@ -73,7 +75,7 @@ def read_corpus(lines: DataFrame, strict: bool = False, extra: tuple[str, ...] =
     if strict:
         keep = F.when(
             status == MALFORMED,
-            F.raise_error(F.concat(F.lit("malformed corpus line at "), F.col("path"), F.lit(":"), F.col("offset").cast("string"))),
+            F.raise_error(F.concat(F.lit("malformed corpus line in "), F.col("path"), F.lit(": "), F.substring("line", 1, 200))),
         ).otherwise(status == RECORD)
     else:
         keep = status == RECORD
@@ -82,7 +84,13 @@ def read_corpus(lines: DataFrame, strict: bool = False, extra: tuple[str, ...] =
 
 def corpus_quarantine(lines: DataFrame) -> DataFrame:
     """Malformed corpus lines, with path, offset and the line itself."""
-    return classify_corpus_lines(lines).filter(F.col("status") == MALFORMED).select("path", "offset", "line")
+    return located_lines(classify_corpus_lines(lines), F.col("status") == MALFORMED)
+
+
+def malformed_ids(lines: DataFrame) -> DataFrame:
+    """Records whose id is not a 64-bit integer: path, offset and the whole line with the raw id."""
+    classified = classify_corpus_lines(lines)
+    return located_lines(classified, (F.col("status") == RECORD) & parse_long("doc_id").isNull())
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:

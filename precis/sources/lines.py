@@ -7,18 +7,15 @@ reader first reduces the table to one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_KEY = ("path", "offset")
 
-# Largest number of repeated line keys joined by broadcast; beyond it the whole
-# table is de-duplicated with a shuffle instead. One key is a path and an offset,
-# well under 200 bytes, so the broadcast side stays below a few hundred MB.
-REPEATED_KEYS_BROADCAST_LIMIT = 1_000_000
-
-# Largest number of file splits whose start offsets are joined by broadcast.
-SPLIT_TABLE_BROADCAST_LIMIT = 2_000_000
+# Largest number of files loaded more than once whose list is broadcast; beyond
+# it the whole table is de-duplicated with a shuffle instead. A path takes well
+# under 200 bytes, so the broadcast stays below a few hundred MB.
+REPEATED_FILES_BROADCAST_LIMIT = 1_000_000
 
 
 def load_line_table(spark: SparkSession, path: str) -> DataFrame:
@@ -36,100 +33,88 @@ def load_line_table(spark: SparkSession, path: str) -> DataFrame:
     return lines
 
 
-def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEY) -> DataFrame:
-    """One row per line key, dropping the copies a repeated load appended.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per line, dropping the copies a repeated load appended.
 
-    Only the keys are shuffled to find repeated ones. Usually there are none
-    and the lines pass through untouched. A bounded set of repeated keys is
-    broadcast, so only the affected rows are de-duplicated; an unbounded set
-    falls back to de-duplicating the whole table by its key.
+    Only the line keys are shuffled to find the files that were loaded more
+    than once. Usually there are none and the lines pass through untouched;
+    otherwise only the rows of those files are de-duplicated, however many
+    lines they have. Text of files loaded once is never shuffled. Lines scanned
+    from text files (``scan_text_lines``) have no copies.
     """
-    repeated = lines.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys)
-    n_repeated = repeated.count()
-    if n_repeated == 0:
+    if _is_scanned(lines):
+        return lines
+    repeated = lines.groupBy(*LINE_KEY).count().filter(F.col("count") > 1).select("path").distinct()
+    files = [row.path for row in repeated.limit(REPEATED_FILES_BROADCAST_LIMIT + 1).collect()]
+    if not files:
         return lines
-    columns = lines.columns
-    if n_repeated > REPEATED_KEYS_BROADCAST_LIMIT:
-        return lines.dropDuplicates(list(keys))
-    flagged = lines.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), list(keys), "left")
-    once = flagged.filter(F.col("_repeated").isNull()).select(*columns)
-    copies = flagged.filter(F.col("_repeated")).select(*columns).dropDuplicates(list(keys))
+    if len(files) > REPEATED_FILES_BROADCAST_LIMIT:
+        return lines.dropDuplicates(list(LINE_KEY))
+    again = F.broadcast(lines.sparkSession.createDataFrame([(path,) for path in files], "path string"))
+    once = lines.join(again, "path", "left_anti")
+    copies = lines.join(again, "path", "left_semi").dropDuplicates(list(LINE_KEY))
     return once.unionByName(copies)
 
 
-def repeated_row_count(lines: DataFrame, keys: tuple[str, ...] = LINE_KEY) -> DataFrame:
+def repeated_row_count(lines: DataFrame) -> DataFrame:
     """One row: how many rows repeat a line key already seen (rows beyond the first)."""
     return (
-        lines.groupBy(*keys)
+        lines.groupBy(*LINE_KEY)
         .count()
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("repeated_rows"))
     )
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as a line table ``(path, offset, line)``.
-
-    ``offset`` is the byte offset of the line's first byte in its file, as in
-    stored line tables. Lines end at ``\\n``; a carriage return before it stays
-    in the line, where the corpus and term-table readers remove it.
-
-    A task reads each file split in order, so the offset of a line is the sum
-    of the bytes before it within its split plus the bytes of all earlier
-    splits of the same file. The first part is a running sum over each scan
-    partition, done batch by batch with ``mapInPandas`` (no shuffle of the
-    text); the second is a window over the per-split byte totals, a small
-    table with one row per split, joined back by split.
+def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, read without a shuffle: ``(path, offset, line, split_start, n_bytes)``.
+
+    ``offset`` numbers the lines of a file in order but is no byte offset: the
+    start of the file split plus the line's place in it would need the bytes of
+    all lines before it. ``located_lines`` works the byte offsets out for the
+    lines that must report them. Lines end at
+    ``\\n``; a carriage return before it stays in the line, where the corpus and
+    term-table readers remove it. Bytes that are not valid UTF-8 become U+FFFD.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("line"),
-            (F.octet_length("value") + F.lit(1)).alias("n_bytes"),
-        )
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.make_valid_utf8("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.octet_length("value") + F.lit(1)).alias("n_bytes"),
     )
-    local = raw.mapInPandas(_running_split_offsets, _LOCAL_SCHEMA)
-    totals = raw.groupBy("path", "block_start").agg(F.sum("n_bytes").alias("split_bytes"))
-    earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(
-        "path", "block_start", F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0)).alias("split_start")
+
+
+def _is_scanned(lines: DataFrame) -> bool:
+    return "split_start" in lines.columns
+
+
+def located_lines(lines: DataFrame, wanted: Column) -> DataFrame:
+    """``(path, offset, line)`` with byte offsets, for the lines where ``wanted`` is true.
+
+    Line tables hold byte offsets already. For lines from ``scan_text_lines``, a line's offset is the bytes of the lines before it in its file split, plus
+    the bytes of the file's earlier splits. Both are running sums: one per
+    split, whose length the split size bounds, and one over the splits of a
+    file. The text of lines that are not wanted is not shuffled.
+    """
+    if not _is_scanned(lines):
+        return lines.filter(wanted).select("path", "offset", "line")
+    split = ["path", "split_start"]
+    narrow = lines.select(*split, "offset", "n_bytes", F.when(wanted, F.col("line")).alias("line"))
+    before = Window.partitionBy(*split).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    within = narrow.withColumn("_within", F.coalesce(F.sum("n_bytes").over(before), F.lit(0)))
+    starts = (
+        lines.groupBy(*split)
+        .agg(F.sum("n_bytes").alias("_bytes"))
+        .select(*split, F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_start"))
     )
-    # The split table has one row per file split: at most one per file plus one
-    # per scan partition's worth of bytes. Broadcast it when that bound is small.
-    scan = spark.read.option("lineSep", "\n").text(path)
-    max_splits = len(scan.inputFiles()) + 2 * scan.rdd.getNumPartitions()
-    if max_splits <= SPLIT_TABLE_BROADCAST_LIMIT:
-        starts = F.broadcast(starts)
-    return local.join(starts, ["path", "block_start"]).select(
-        "path", (F.col("split_start") + F.col("local_offset")).cast("long").alias("offset"), "line"
+    return (
+        within.filter(F.col("line").isNotNull())
+        .join(starts, split)
+        .select("path", (F.col("_start") + F.col("_within")).cast("long").alias("offset"), "line")
     )
 
 
-_LOCAL_SCHEMA = "path string, block_start long, local_offset long, line string"
-
-
-def _running_split_offsets(batches):
-    """Offset of each line within its split, carried across the batches of one task."""
-    import pandas as pd
-
-    carried: dict[tuple[str, int], int] = {}
-    for batch in batches:
-        if batch.empty:
-            continue
-        keys = list(zip(batch["path"], batch["block_start"]))
-        base = pd.Series([carried.get(k, 0) for k in keys], index=batch.index)
-        within = batch.groupby(["path", "block_start"], sort=False)["n_bytes"].cumsum() - batch["n_bytes"]
-        local = base + within
-        ends = local + batch["n_bytes"]
-        for key, end in zip(keys, ends):
-            carried[key] = int(end)
-        yield pd.DataFrame(
-            {
-                "path": batch["path"],
-                "block_start": batch["block_start"],
-                "local_offset": local.astype("int64"),
-                "line": batch["line"],
-            }
-        )
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as a line table ``(path, offset, line)`` with the byte offset of every line."""
+    return located_lines(scan_text_lines(spark, path), F.lit(True))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from precis.functions.numbers import parse_finite_double
 from precis.functions.text import is_blank, strip_line_end, tab_fields
+from precis.sources.lines import located_lines
 
 BLANK, MALFORMED, VALUE = "blank", "malformed", "weight"
 
@@ -21,9 +22,9 @@ BLANK, MALFORMED, VALUE = "blank", "malformed", "weight"
 def classify_term_lines(lines: DataFrame, value_col: str = "tfidf", value_status: str = VALUE) -> DataFrame:
     """Give each distinct line its kind and, for value rows, doc_id, term and value.
 
-    Output columns: path, offset, line (without a final carriage return),
-    status, doc_id, term and ``value_col``; the last three are NULL unless
-    the status is ``value_status``.
+    Output columns: those of the input, with ``line`` stripped of a final
+    carriage return, then status, doc_id, term and ``value_col``; the last
+    three are NULL unless the status is ``value_status``.
     """
     line = strip_line_end("line")
     fields = tab_fields(line)
@@ -35,8 +36,7 @@ def classify_term_lines(lines: DataFrame, value_col: str = "tfidf", value_status
     )
     ok = status == F.lit(value_status)
     return lines.select(
-        "path",
-        "offset",
+        *[c for c in lines.columns if c != "line"],
         line.alias("line"),
         status.alias("status"),
         F.when(ok, F.get(fields, 0)).alias("doc_id"),
@@ -56,7 +56,7 @@ def read_term_table(lines: DataFrame, value_col: str = "tfidf", strict: bool = F
     if strict:
         keep = F.when(
             status == MALFORMED,
-            F.raise_error(F.concat(F.lit("malformed table line at "), F.col("path"), F.lit(":"), F.col("offset").cast("string"))),
+            F.raise_error(F.concat(F.lit("malformed table line in "), F.col("path"), F.lit(": "), F.substring("line", 1, 200))),
         ).otherwise(status == VALUE)
     else:
         keep = status == VALUE
@@ -65,9 +65,4 @@ def read_term_table(lines: DataFrame, value_col: str = "tfidf", strict: bool = F
 
 def term_quarantine(lines: DataFrame) -> DataFrame:
     """Malformed table lines with path, offset and the line itself."""
-    return classify_term_lines(lines).filter(F.col("status") == MALFORMED).select("path", "offset", "line")
-
-
-def read_counts(lines: DataFrame) -> DataFrame:
-    """Stored term counts as ``(doc_id, term, freq bigint)``."""
-    return read_term_table(lines, "freq").select("doc_id", "term", F.col("freq").cast("long").alias("freq"))
+    return located_lines(classify_term_lines(lines), F.col("status") == MALFORMED)

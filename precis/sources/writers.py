@@ -44,6 +44,15 @@ def write_summaries(summaries: DataFrame, path: str) -> None:
     write_lines(summary_lines(summaries), path)
 
 
+def read_summaries(spark, path: str) -> DataFrame:
+    """``(doc_id bigint, summary)`` of summary text written by ``write_summaries``."""
+    line, tab = F.col("line"), F.instr("line", "\t")
+    return read_written_lines(spark, path).select(
+        F.substring_index(line, "\t", 1).cast("long").alias("doc_id"),
+        F.substring(line, tab + F.lit(1), F.char_length(line)).alias("summary"),
+    )
+
+
 def read_written_lines(spark, path: str) -> DataFrame:
     """The lines of written text part files, one row each, without line ends."""
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))

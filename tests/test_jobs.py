@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, lines_frame
-from precis.operators import estimates
+from precis.operators import estimates, ranking
 from precis.operators import summarize as S
 from precis.operators import weighting as W
 from precis.plans import corpus_jobs, summary_jobs, tables, upsert
 from precis.plans.tfidf_index import StageStopped, build_tfidf_index, stage_attempts
-from precis.session import fresh_folder, write_marker
+from precis.session import fresh_folder, list_folder, read_marker, rename, shared_root, write_marker
+from precis.sources.writers import read_summaries
+from precis.streaming.batch_log import committed_folders
 
 # A made-up corpus with a repeated id, a padded id, a non-integer id and broken lines.
 CORPUS = [
@@ -39,10 +41,40 @@ def test_weighting_resumes_after_a_stop(spark, stop):
     # A stray, uncommitted attempt, as a job killed inside a stage would leave.
     write_marker(spark, f"{out}._stages/tf/attempt-stray/part-00000", "1\tbogus\t0.9\n")
     assert _weights(build_tfidf_index(spark, lines, out)) == expected
-    assert _weights(build_tfidf_index(spark, lines, out)) == expected
+    with pytest.raises(FileExistsError):
+        build_tfidf_index(spark, lines, out)
     assert len([a for a in stage_attempts(spark, f"{out}._stages", "counts")]) == 1
 
 
+def test_stages_of_a_changed_corpus_are_not_reused(spark):
+    out = fresh_folder(spark, "test-changed")
+    with pytest.raises(StageStopped):
+        build_tfidf_index(spark, lines_frame(spark, CORPUS), out, stop_after="tf")
+    changed = lines_frame(spark, [*CORPUS[:2], "T<====>2<====>omega"])
+    expected = _weights(W.corpus_weights(tables.read_corpus(changed)))
+    assert _weights(build_tfidf_index(spark, changed, out)) == expected
+
+
+def test_a_lost_output_is_built_again(spark):
+    lines = lines_frame(spark, CORPUS)
+    out = fresh_folder(spark, "test-lost")
+    expected = _weights(build_tfidf_index(spark, lines, out))
+    rename(spark, out, f"{out}-elsewhere")
+    assert _weights(build_tfidf_index(spark, lines, out)) == expected
+
+
+def test_a_marker_cut_short_commits_nothing(spark):
+    # A made-up leftover of a job killed while it wrote a marker.
+    table = fresh_folder(spark, "test-marker")
+    write_marker(spark, f"{table}/_writing-killed", "")
+    assert committed_folders(spark, table) == {}
+    assert upsert.current_state(spark, table).count() == 0
+    write_marker(spark, f"{table}/done", "x")
+    assert read_marker(spark, f"{table}/done") == "x"
+    with pytest.raises(FileExistsError):
+        write_marker(spark, f"{table}/done", "y")
+
+
 def test_weighting_refuses_an_existing_output(spark):
     lines = lines_frame(spark, CORPUS)
     out = fresh_folder(spark, "test-exists")
@@ -131,20 +163,56 @@ def test_sample_is_reproducible_and_keeps_ids_whole(spark):
     assert abs(len(chosen) - 50) <= 4 * math.sqrt(5000 * 0.01 * 0.99)
 
 
-def test_plans_stay_in_the_jvm(spark):
-    folder = data_dir("sf0.001")
-    plan = summary_jobs.summarize_corpus(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    assert "EvalPython" not in plan
-    top = corpus_jobs.best_documents_per_term(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in top
+def _sinks(spark, prefix):
+    root = f"{shared_root(spark)}/precis"
+    return {f"{root}/{name}" for name in list_folder(spark, root) if name.startswith(prefix)}
+
+
+def test_counting_documents_writes_nothing_and_reads_no_parsed_text(spark):
+    before = _sinks(spark, "")
+    counted = corpus_jobs.document_count(spark, data_dir("sf0.001"))
+    assert counted.collect()[0].n_docs > 0
+    assert _sinks(spark, "") == before
+
+
+def test_jobs_store_summaries_and_set_malformed_lines_aside(spark):
+    kinds = ("malformed-sample_lines", "malformed-ids-sample_lines", "malformed-weight-lines", "summaries-")
+    before = {kind: _sinks(spark, kind) for kind in kinds}
+    result = summary_jobs.summarize_with_weights(spark, data_dir("sf0.001"))
+    new = {kind: _sinks(spark, kind) - before[kind] for kind in kinds}
+    assert all(len(found) == 1 for found in new.values())
+    for kind in kinds[:3]:
+        rows = spark.read.parquet(*new[kind])
+        assert rows.columns == ["path", "offset", "line"] and rows.count() > 0, kind
+    assert sorted(read_summaries(spark, *new["summaries-"]).collect()) == sorted(result.collect())
+
+
+def test_documents_of_a_term_are_limited_before_they_meet(spark):
+    plan = corpus_jobs.best_documents_per_term(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # Printed from the last step down: rank by term, its shuffle, the early limit, rank of the parts.
+    lines = [line for line in plan.split("== Initial Plan ==")[0].splitlines() if "Window" in line or "Exchange" in line]
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(term" in line)
+    assert "WindowGroupLimit" in lines[shuffle + 1] and any("_slot" in line for line in lines[shuffle + 1 :])
+
+
+def test_best_documents_of_a_term_in_every_document(spark):
+    # Made-up term frequencies with many ties; the term is in all documents.
+    rows = [(f"{i:05d}", "all", 0.5 + (i % 7) / 14) for i in range(5000)] + [("x", "rare", 1.0)]
+    tf = spark.createDataFrame(rows, "doc_id string, term string, tf double")
+    for idf in (0.0, 0.3):
+        table = spark.createDataFrame([("all", idf), ("rare", 1.0)], "term string, idf double")
+        best = ranking.best_documents_per_term(tf, table, 10).filter("term = 'all'").orderBy("rank").collect()
+        expected = sorted((-value * idf, doc) for doc, term, value in rows if term == "all")[:10]
+        assert [(-r.tfidf, r.doc_id) for r in best] == expected
 
 
-def test_distinct_sampling_on_large_sets(spark):
-    for n in (600_000, 150_001, 99_999, 1, 0):
-        values = spark.range(n).select((F.col("id") % n).cast("string").alias("v")) if n else spark.createDataFrame([], "v string")
-        doubled = values.unionByName(values)
-        estimate = estimates.estimate_distinct(doubled, "v", target=20_000).collect()[0].estimate
-        assert abs(estimate - n) <= 0.05 * max(n, 1), (n, estimate)
+@pytest.mark.parametrize("n", [0, 1, 255, 5_000, 300_000])
+def test_distinct_estimates_at_every_size(spark, n):
+    values = spark.range(n).select(F.col("id").cast("string").alias("doc_id"), F.lit("t").alias("term"))
+    doubled = values.unionByName(values)
+    assert abs(estimates.estimate_distinct(doubled, "doc_id").collect()[0].estimate - n) <= 0.02 * n
+    per_term = estimates.approx_document_frequency(doubled).collect()
+    assert all(abs(r.doc_freq_est - n) <= 0.05 * n for r in per_term) and len(per_term) == min(n, 1)
 
 
 def test_merge_rewrites_only_touched_buckets(spark):
@@ -152,10 +220,11 @@ def test_merge_rewrites_only_touched_buckets(spark):
     table = fresh_folder(spark, "test-buckets")
     many = spark.createDataFrame([(str(i), f"a{i}. b") for i in range(200)], "doc_id string, text string")
     assert upsert.merge_batch(spark, table, many, weights, buckets=16)
-    _, before = upsert._manifest(spark, table)
+    _, _, before = upsert._manifest(spark, table)
     one = spark.createDataFrame([("7", "z. a")], "doc_id string, text string")
-    assert upsert.merge_batch(spark, table, one, weights, buckets=16)
-    _, after = upsert._manifest(spark, table)
+    assert upsert.merge_batch(spark, table, one, weights)
+    _, buckets, after = upsert._manifest(spark, table)
+    assert buckets == 16
     changed = [b for b in after if after[b] != before.get(b)]
     assert len(changed) == 1
     state = {r.doc_key: r.text for r in upsert.current_state(spark, table).collect()}

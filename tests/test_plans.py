@@ -30,8 +30,8 @@ def test_detects_an_unpartitioned_window(spark):
 @pytest.mark.parametrize(
     "job",
     [
-        summary_jobs.summarize_corpus,
-        summary_jobs.summarize_with_weights,
+        summary_jobs.corpus_summaries,
+        summary_jobs.sample_summaries,
         corpus_jobs.tfidf_weights,
         corpus_jobs.top_terms_per_document,
         corpus_jobs.best_documents_per_term,

@@ -59,7 +59,8 @@ def _run(spark, tmp_path, handler, checkpoint):
     landing = str(tmp_path / "landing")
     _land(landing, FILES[:2], 0)
     CS.run_until_caught_up(CS.arriving_lines(spark, landing, 1), handler, checkpoint)
-    _land(landing, FILES[2:], 2)
+    # The first files arrive a second time, in a later batch.
+    _land(landing, FILES[2:] + FILES[:2], 2)
     CS.run_until_caught_up(CS.arriving_lines(spark, landing, 1), handler, checkpoint)
 
 
