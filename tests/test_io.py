@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from conftest import lines_frame
 from precis.session import fresh_folder
-from precis.sources.lines import read_text_lines
+from precis.sources.corpus import corpus_quarantine, read_corpus
+from precis.sources.lines import read_text_lines, scan_text_lines
 from precis.sources.term_table import classify_term_lines, read_term_table
 from precis.sources.writers import read_written_lines, write_summaries, write_term_table
 
@@ -39,6 +40,18 @@ def test_text_lines_across_splits(spark, tmp_path):
     assert [r.line for r in rows] == lines
 
 
+def test_files_with_invalid_bytes_are_read_in_the_jvm(spark, tmp_path):
+    # Made-up lines in an older encoding: a single byte E9 stands for an accented letter.
+    content = b"a<====>1<====>caf\xe9 noir\nno delimiter \xe9\nb<====>2<====>the\n"
+    (tmp_path / "f.txt").write_bytes(content)
+    lines = scan_text_lines(spark, str(tmp_path))
+    plan = read_corpus(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Exchange" not in plan
+    assert sorted((r.doc_id, r.text) for r in read_corpus(lines).collect()) == [("1", "caf\ufffd noir"), ("2", "the")]
+    bad = corpus_quarantine(lines).collect()
+    assert [(r.offset, r.line) for r in bad] == [(content.index(b"no delim"), "no delimiter \ufffd")]
+
+
 def test_weight_table_round_trip(spark):
     weights = spark.createDataFrame(
         [("1", "a", 0.6020599913279624), ("1", "b", 0.00043), ("007", "c", 0.0), ("2", "d", 12345678.9)],

@@ -178,12 +178,22 @@ def test_counting_documents_writes_nothing_and_reads_no_parsed_text(spark):
 def test_jobs_store_summaries_and_set_malformed_lines_aside(spark):
     kinds = ("malformed-sample_lines", "malformed-ids-sample_lines", "malformed-weight-lines", "summaries-")
     before = {kind: _sinks(spark, kind) for kind in kinds}
-    result = summary_jobs.summarize_with_weights(spark, data_dir("sf0.001"))
+    result = summary_jobs.summarize_with_weights(spark, data_dir("sf0.01"))
     new = {kind: _sinks(spark, kind) - before[kind] for kind in kinds}
+    fields = F.split(F.regexp_replace("line", r"(<====>|\r)+\z", ""), "<====>")
+    sample = spark.read.parquet(f"{data_dir('sf0.01')}/sample_lines.parquet").filter(F.col("line").rlike(r"[^\x00-\x20]"))
+    weights = spark.read.parquet(f"{data_dir('sf0.01')}/weight_lines.parquet").filter(F.col("line").rlike(r"[^\x00-\x20]"))
+    malformed = {
+        "malformed-sample_lines": sample.filter(F.size(fields) < 2).count(),
+        "malformed-ids-sample_lines": sample.filter((F.size(fields) > 2) & ~fields[1].rlike(r"^[+-]?[0-9]+$")).count(),
+        "malformed-weight-lines": weights.filter(~F.col("line").rlike(r"^[^\t]*\t[^\t]*\t[0-9.E-]+\r?$")).count(),
+    }
+    assert sum(malformed.values()) > 0
     assert all(len(found) == 1 for found in new.values())
     for kind in kinds[:3]:
         rows = spark.read.parquet(*new[kind])
-        assert rows.columns == ["path", "offset", "line"] and rows.count() > 0, kind
+        assert rows.columns == ["path", "offset", "line"]
+        assert rows.count() == malformed[kind], kind
     assert sorted(read_summaries(spark, *new["summaries-"]).collect()) == sorted(result.collect())
 
 
@@ -208,7 +218,8 @@ def test_best_documents_of_a_term_in_every_document(spark):
 
 @pytest.mark.parametrize("n", [0, 1, 255, 5_000, 300_000])
 def test_distinct_estimates_at_every_size(spark, n):
-    values = spark.range(n).select(F.col("id").cast("string").alias("doc_id"), F.lit("t").alias("term"))
+    # The first id is empty.
+    values = spark.range(n).select(F.when(F.col("id") > 0, F.col("id").cast("string")).otherwise("").alias("doc_id"), F.lit("t").alias("term"))
     doubled = values.unionByName(values)
     assert abs(estimates.estimate_distinct(doubled, "doc_id").collect()[0].estimate - n) <= 0.02 * n
     per_term = estimates.approx_document_frequency(doubled).collect()

@@ -11,6 +11,7 @@ from precis.operators import weighting as W
 from precis.plans import ingest
 from precis.session import fresh_folder
 from precis.sources.corpus import read_corpus
+from precis.sources.lines import distinct_lines
 from precis.streaming import corpus_stream as CS
 
 # Made-up corpus files: day folders, a late file, a repeated line, broken lines.
@@ -121,3 +122,22 @@ def test_ingest_twice_adds_nothing(spark):
     assert again.count() == first == 8
     statuses = sorted(r.status for r in again.collect())
     assert statuses.count("record") == 6 and statuses.count("blank") == 1 and statuses.count("malformed") == 1
+
+
+def test_duplicates_count_weights_of_all_loads(spark):
+    weights, quarantine = fresh_folder(spark, "test-weights"), fresh_folder(spark, "test-bad-weights")
+    schema = "path string, offset bigint, line string"
+    ingest.ingest_weight_lines(spark, spark.createDataFrame([("a", 0, "1\tx\t0.5"), ("a", 9, "")], schema), weights, quarantine)
+    ingest.ingest_weight_lines(spark, spark.createDataFrame([("b", 0, "1\tx\t0.7"), ("b", 9, "1\ty\t1")], schema), weights, quarantine)
+    rows = ingest.read_ingested_weights(spark, weights, quarantine).collect()
+    assert sorted((r.path, r.offset, r.duplicates) for r in rows if r.status == "weight") == [("a", 0, 2), ("b", 0, 2), ("b", 9, 1)]
+    assert [r.duplicates for r in rows if r.status != "weight"] == [None]
+
+
+def test_only_files_loaded_twice_are_shuffled(spark, tmp_path):
+    rows = [("once", i, f"text {i}") for i in range(50)] + [("twice", i, f"copy {i}") for i in range(50)] * 2
+    schema = "path string, offset bigint, line string"
+    lines = spark.createDataFrame(rows, schema)
+    assert sorted(map(tuple, distinct_lines(lines).collect())) == sorted(set(rows))
+    single = spark.createDataFrame(rows[:50], schema)
+    assert distinct_lines(single) is single
