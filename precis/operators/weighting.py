@@ -22,7 +22,7 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from precis.functions.text import tokens
@@ -110,3 +110,25 @@ def weigh_counts(counts: DataFrame, n_docs: DataFrame) -> DataFrame:
 def corpus_weights(records: DataFrame) -> DataFrame:
     """``(doc_id, term, tfidf)`` for every term of every document of the records."""
     return weigh_counts(term_counts(records), document_count(records)).select("doc_id", "term", "tfidf")
+
+
+def weight_drift(records: DataFrame, is_old: Column) -> DataFrame:
+    """How far each term's idf moves from an older part of the corpus to all of it.
+
+    ``is_old`` marks the records of the older snapshot. Returns ``(term,
+    old_doc_freq, new_doc_freq, old_idf, new_idf, drift)``; a term that the old
+    snapshot lacks has ``old_doc_freq`` 0 and no old idf or drift. The texts
+    are tokenized once for both snapshots.
+    """
+    terms = records.select("doc_id", is_old.alias("_old"), F.explode(F.array_distinct(tokens("text"))).alias("term"))
+    per_term = (
+        terms.groupBy("doc_id", "term").agg(F.max("_old").alias("_old"))
+        .groupBy("term").agg(F.count_if("_old").alias("old_doc_freq"), F.count(F.lit(1)).alias("new_doc_freq"))
+    )
+    sizes = records.agg(F.count_if(is_old).cast("double").alias("_old_n"), F.count(F.lit(1)).cast("double").alias("_new_n"))
+    old_idf = F.when(F.col("old_doc_freq") > 0, F.log10(F.col("_old_n") / F.col("old_doc_freq")))
+    return (
+        per_term.crossJoin(F.broadcast(sizes))
+        .withColumns({"old_idf": old_idf, "new_idf": F.log10(F.col("_new_n") / F.col("new_doc_freq"))})
+        .select("term", "old_doc_freq", "new_doc_freq", "old_idf", "new_idf", (F.col("new_idf") - F.col("old_idf")).alias("drift"))
+    )

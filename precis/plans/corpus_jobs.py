@@ -178,3 +178,10 @@ def ingest_corpus_table(spark: SparkSession, folder: str) -> DataFrame:
     documents, quarantine = fresh_folder(spark, "documents"), fresh_folder(spark, "corpus-quarantine")
     ingest.ingest_corpus_lines(spark, tables.raw_lines(spark, folder), documents, quarantine)
     return ingest.read_ingested(spark, documents, quarantine, ingest.CORPUS_TABLE_COLUMNS)
+
+
+def weight_drift(spark: SparkSession, folder: str, before: str = "2026-04-01 00:00:00") -> DataFrame:
+    """``(term, old_doc_freq, new_doc_freq, old_idf, new_idf, drift)`` between the files modified before a time and all files."""
+    records = tables.records(spark, folder)
+    bound = F.lit(before).cast(records.schema["modified_at"].dataType)
+    return W.weight_drift(records, F.col("modified_at") < bound)

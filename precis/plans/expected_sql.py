@@ -452,6 +452,23 @@ FROM doc_terms d LEFT JOIN chosen_terms c USING (doc_id, term) GROUP BY d.doc_id
 )
 
 
+WEIGHT_DRIFT_SQL = (
+    _CORPUS_BASE
+    + """,
+files AS (SELECT path, min(modified_at) < TIMESTAMP '2026-04-01 00:00:00' AS old FROM corpus_lines GROUP BY path),
+sizes AS (SELECT count(*) AS n, count(*) FILTER (WHERE old) AS n_old FROM c_records JOIN files USING (path)),
+per_term AS (
+  SELECT term, count(DISTINCT doc_id) FILTER (WHERE old) AS df_old, count(DISTINCT doc_id) AS df
+  FROM c_tokens JOIN files USING (path) GROUP BY term
+),
+idfs AS (
+  SELECT term, df_old, df, CASE WHEN df_old > 0 THEN log10(n_old / df_old) END AS old_idf, log10(n / df) AS new_idf
+  FROM per_term, sizes
+)
+SELECT term, df_old AS old_doc_freq, df AS new_doc_freq, old_idf, new_idf, new_idf - old_idf AS drift FROM idfs"""
+)
+
+
 def expected_sql() -> dict[str, str]:
     """Query name to the SQL stating its expected result, where SQL can state it exactly."""
     return {
@@ -510,4 +527,5 @@ def expected_sql() -> dict[str, str]:
         "stream_summarize_arrivals": SUMMARIZE_WITH_WEIGHTS_SQL,
         "stream_daily_intake": STREAM_DAILY_INTAKE_SQL,
         "summary_coverage": SUMMARY_COVERAGE_SQL,
+        "weight_drift": WEIGHT_DRIFT_SQL,
     }
