@@ -8,11 +8,11 @@ similarity. A stream ends as soon as it is later than every slot's first
 arrival. Slots are grouped into bands; documents that share a band are
 candidates, and the exact Jaccard similarity of their shingles decides.
 
-Within a bucket of candidates nobody is compared with everybody: all are
-compared with the bucket's first and last document. Where that leaves several
-classes in a bucket, its documents are compared once more within the smaller
-buckets of those that share two bands. The work thus grows with the number of
-documents, however large a group of similar ones is.
+Within a bucket of candidates all are first compared with the bucket's first and
+last document, which joins most of a large group at little cost. Documents whose
+buckets still hold several classes are then finished exactly: similar ones must
+share one of their rarest shingles, so a join on those finds every pair that is
+left.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from precis.llm.common import RecentCache, stored
@@ -179,6 +179,51 @@ def _mixed(rows: DataFrame, bucket: list[str]) -> DataFrame:
     return rows.join(ends.select(*bucket), bucket)
 
 
+def _rare_pairs(held: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``(a, b)`` of different classes that can have the given similarity, and some others.
+
+    ``held`` has ``(id, class, members, size, shingles)``. Put the shingles in one
+    order, rare ones first. What two documents have before their first common
+    shingle is not common, and similar documents have little of that: each at most
+    ``1 - similarity`` of its size, both together a smaller part of both sizes.
+    So one of the two has the shingle among its very first, where a text that
+    many share doesn't reach unless they are similar.
+    """
+    own = held.select("id", "class", "members", "size", F.explode("shingles").alias("shingle"))
+    spread = own.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("class").alias("low"), F.max("class").alias("high"))
+    # Shingles of a single class come before all others and pair nobody.
+    shared = own.join(spread.where("low != high").select("shingle", "documents"), "shingle")
+    common_first = Window.partitionBy("id").orderBy(F.desc("documents"), F.desc("shingle"))
+    ranked = shared.withColumn("before", F.col("size") - F.row_number().over(common_first))
+    part = (1 - similarity) / (1 + similarity)
+    early = stored(
+        ranked.where(F.col("before") <= (1 - similarity) * F.col("size") + 1e-6).select(
+            "shingle", "id", "class", "members", "size", (F.col("before") - part * F.col("size") - 1e-6).alias("excess")
+        ),
+        "rare-shingles",
+    )
+    # A pair of two classes has a member outside the shingle's largest class, so that one never meets itself.
+    largest = early.groupBy("shingle").agg(
+        F.max(F.struct("members", "class")).alias("largest"), F.min("class").alias("low"), F.max("class").alias("high")
+    )
+    sided = early.join(largest.where("low != high").select("shingle", F.col("largest.class").alias("largest")), "shingle")
+    inside = F.col("class") == F.col("largest")
+    first = sided.where("excess <= 0").select(
+        "shingle",
+        inside.alias("side"),
+        F.col("id").alias("a"),
+        F.col("class").alias("class_a"),
+        F.col("size").alias("size_a"),
+        F.col("excess").alias("excess_a"),
+    )
+    sides = F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    other = sided.select("shingle", F.explode(sides).alias("side"), "id", "class", "size", "excess")
+    fits = (F.col("class") != F.col("class_a")) & (F.col("excess") + F.col("excess_a") <= 0)
+    fits &= F.least("size", "size_a") >= similarity * F.greatest("size", "size_a")
+    met = first.join(other, (first["shingle"] == other["shingle"]) & (first["side"] == other["side"]) & fits)
+    return met.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, class_id)`` of every row; ``class_id`` is the smallest ``doc_id`` of the class.
 
@@ -204,17 +249,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     links = stored(_similar(stars, signed, similarity), "similar")
     labels = classes_of(links)
 
-    # Buckets that still hold several classes: go on in the smaller buckets of those that share two
-    # bands, where a similar pair has few others beside it.
+    # Buckets that still hold several classes: find every other similar pair, by the rarest shingles.
     labelled = bands.join(labels, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
-    held = _mixed(labelled, ["band"]).groupBy("id", "class").agg(F.collect_set("band").alias("bands"))
-    twice = held.select("id", "class", "bands", F.explode("bands").alias("band")).select(
-        "id", "class", "band", F.explode(F.filter("bands", lambda other: other > F.col("band"))).alias("other")
-    )
-    pairs = _stars(twice, ["band", "other"])
-    more = stored(_similar(pairs.join(stars, ["a", "b"], "left_anti"), signed, similarity), "similar")
-    if not more.isEmpty():
-        labels = classes_of(links.union(more))
+    held = stored(_mixed(labelled, ["band"]).select("id", "class").distinct(), "held")
+    members = held.groupBy("class").agg(F.count("*").alias("members"))
+    sets = held.join(members, "class").join(signed.select("id", "size", "shingles").dropDuplicates(["id"]), "id")
+    last = stored(_similar(_rare_pairs(sets, similarity), signed, similarity), "similar")
+    if not last.isEmpty():
+        labels = classes_of(links.union(last))
 
     members = copies.join(labels, F.col("first") == labels.id, "left").select(
         copies["id"].alias("doc_id"), F.coalesce("class", "first").alias("class_id")

@@ -122,6 +122,17 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     assert near_duplicates.near_duplicate_classes(docs(spark, [])).count() == 0
 
 
+def test_similar_pairs_within_a_large_family_are_found(spark):
+    # All share 260 of 296 shingles (similarity 0.78); two neighbours share 6 more (0.82).
+    common = [f"c{i}" for i in range(264)]
+    texts = []
+    for i in range(300):
+        shared, own = [f"p{i // 2}-{j}" for j in range(6)], [f"o{i}-{j}" for j in range(30)]
+        texts.append(" ".join([*common, *shared, *own]))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(300)}
+
+
 def test_classes_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(7, 5)], "a long, b long")
     found = {r["id"]: r["class"] for r in near_duplicates.classes_of(links).collect()}
