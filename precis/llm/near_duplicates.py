@@ -6,7 +6,9 @@ random slots of the signature; each slot keeps the shingle that came first. Two
 documents agree in a slot with a probability equal to their probability Jaccard
 similarity. A stream ends as soon as it is later than every slot's first
 arrival. Slots are grouped into bands; documents that share a band are
-candidates, and the exact Jaccard similarity of their shingles decides.
+candidates, and the exact Jaccard similarity of their shingles decides. As that
+does not look at counts, a document that repeats shingles gets a second signature
+in which all weights are 1.
 
 Within a bucket of candidates all are first compared with the bucket's first and
 last document, which joins most of a large group at little cost. Documents whose
@@ -80,15 +82,24 @@ def band_keys(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _bands(sets: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """Band keys of weighted sets, one row each."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    return band_keys(prob_min_hash(np.concatenate(sets), np.concatenate(weights), owners, len(sets)))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = RecentCache(lambda word: xxhash.xxh64_intdigest(word.encode("utf-8", "replace")), 200_000)
 
     def signed(rows: list) -> pa.RecordBatch:
         keys, contents, sets, counts = zip(*rows, strict=True)
-        sizes = np.array([len(s) for s in sets])
-        bands = band_keys(
-            prob_min_hash(np.concatenate(sets), np.concatenate(counts), np.repeat(np.arange(len(sets)), sizes), len(sets))
-        )
+        bands = list(_bands(sets, counts))
+        repeating = [i for i, c in enumerate(counts) if c.max() > 1]
+        if repeating:
+            plain = _bands([sets[i] for i in repeating], [np.ones(len(sets[i])) for i in repeating])
+            for i, more in zip(repeating, plain, strict=True):
+                bands[i] = np.concatenate([bands[i], more])
+        band_ends = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
         # 32 bits tell the shingles of two documents apart well enough to count common ones.
         short = [np.unique(s.astype(np.uint32)).view(np.int32) for s in sets]
         ends = np.concatenate([[0], np.cumsum([len(s) for s in short])]).astype(np.int32)
@@ -96,7 +107,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 pa.array(keys, pa.int64()),
                 pa.array(contents, pa.binary()),
-                pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * bands.shape[1], bands.ravel()),
+                pa.ListArray.from_arrays(band_ends, np.concatenate(bands)),
                 pa.ListArray.from_arrays(ends, np.concatenate(short)),
                 pa.array(np.diff(ends), pa.int32()),
             ],

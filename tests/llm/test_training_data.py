@@ -133,6 +133,15 @@ def test_similar_pairs_within_a_large_family_are_found(spark):
     assert found == {i: i - i % 2 for i in range(300)}
 
 
+def test_repeated_passages_do_not_hide_copies(spark):
+    texts = []
+    for i in range(20):
+        words = [f"w{i}-{j}" for j in range(300)]
+        texts += [" ".join(words), " ".join(words + words[-24:] * 200)]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(40)}
+
+
 def test_classes_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(7, 5)], "a long, b long")
     found = {r["id"]: r["class"] for r in near_duplicates.classes_of(links).collect()}
