@@ -43,6 +43,11 @@ NAME_LENGTH = 100  # longer runs of name characters are no names of variables
 NAME = re.compile(r"""([A-Za-z_$][\w$.-]*)["'\]]{0,2}[\x20\t]*(?::[\x20\t]*\w+[\x20\t]*)?$""", re.ASCII)
 SIGN = re.compile(r"(?<![=!<>:])(?::=|=>|=|:)(?![=:/])[\x20\t]*")
 VALUE = re.compile(r""""([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`|([\w$+/.=-]+)""", re.ASCII)
+# An unquoted value of a settings line goes on to the next white space, whatever marks it has ...
+SETTING = re.compile(r"(?:^|\n)[\x20\t]*(?:export[\x20\t]+|-[\x20\t]+)?[\w$.-]+[\x20\t]*$", re.ASCII)
+PLAIN = re.compile(r"[^\s#]\S*")
+# ... unless the rest of the line reads as source code: a name, a call or an element.
+SOURCE = re.compile(r"[A-Za-z_$][\w$.]*(?:(?:\(.*\)|\[.*\])[\w$.]*)?[;,()\[\]{}]*[\x20\t\r]*$", re.ASCII | re.MULTILINE)
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -64,12 +69,18 @@ def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
     """``(name, start, end)`` of every literal that an assignment gives to a name, directly or through constants."""
     known: dict[str, tuple[int, int]] = {}
     for sign in SIGN.finditer(text):
-        name = NAME.search(text[max(0, sign.start() - NAME_LENGTH) : sign.start()])
+        before = text[max(0, sign.start() - NAME_LENGTH) : sign.start()]
+        name = NAME.search(before)
+        if not name:
+            continue
         value = VALUE.match(text, sign.end())
-        if not name or not value:
+        plain = None
+        if (not value or value.lastindex == 4) and SETTING.search(before) and not SOURCE.match(text, sign.end()):
+            plain = PLAIN.match(text, sign.end())
+        if not value and not plain:
             continue
-        span = value.span(value.lastindex)
-        if value.lastindex == 4:  # a bare word: a constant, or an unquoted literal
+        span = plain.span() if plain else value.span(value.lastindex)
+        if value and value.lastindex == 4 and span == value.span():  # a bare word: a constant, or an unquoted literal
             span = known.get(value[4], span)
         known[name[1]] = span
         yield name[1], *span

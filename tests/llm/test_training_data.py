@@ -163,6 +163,14 @@ def test_secrets_by_pattern_and_by_name(spark):
     assert hidden not in masked[0]["text"] and masked[0]["n_chars"] == len(masked[0]["text"]) and masked[1]["text"] is None
 
 
+def test_unquoted_settings_are_masked_whole():
+    # Made-up passwords.
+    text = "DB_PASSWORD=p@ssw0rd!2024\nexport API_TOKEN=Tr0ub4dor&3xyzQ # note\ndb_secret: !x9#Lq(7vT\n"
+    assert secret_scan.masked(text) == "DB_PASSWORD=[secret]\nexport API_TOKEN=[secret] # note\ndb_secret: [secret]\n"
+    code = "password = read_password(user, 12)\ntoken = session.tokens[3].value;\n"
+    assert [code[a:b] for _, a, b in secret_scan.assigned_literals(code)] == ["read_password", "session.tokens"]
+
+
 def brute_force(ids, points, asked, k):
     out = []
     for q in asked:
