@@ -5,7 +5,8 @@ steps of a logarithmic scale. The filter holds each n-gram once for every step u
 to its own, so a reader finds the step by asking again and again until the answer
 is no. A token's probability mixes its count after the token before with its
 overall count; both come from the filter, which every task gets as a broadcast.
-The filter's size follows from the number of n-grams and is bounded.
+The filter's size follows from the number of n-grams; a corpus whose filter is too
+large for one broadcast is refused.
 """
 
 from __future__ import annotations
@@ -171,9 +172,11 @@ def ngram_counts(texts: DataFrame, per_segment: int = 1_000_000) -> tuple[DataFr
 
 
 def build_filter(counts: DataFrame, shift: int, bits: float = 8.0, limit: int = 1 << 31) -> CountFilter:
-    """A filter over all n-grams of ``counts`` with ``bits`` bits an entry, of ``limit`` bytes at most.
+    """A filter over all n-grams of ``counts`` with ``bits`` bits an entry.
 
-    If the limit binds, all n-grams stay and answers become less certain.
+    Raises a ``ValueError`` if that takes more than ``limit`` bytes: with fewer bits
+    an entry the filter would say yes to nearly everything. The default limit
+    holds about 2.1 billion entries of 8 bits.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,12 +185,13 @@ def build_filter(counts: DataFrame, shift: int, bits: float = 8.0, limit: int =
             yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], ["entries"])
 
     total = counts.select("counts").mapInArrow(entries, "entries long").agg(F.sum("entries")).first()[0] or 0
-    each = min(bits, limit * 8 / max(1, total))
+    if total * bits > limit * 8:
+        raise ValueError(f"{total} filter entries of {bits} bits need {total * bits / 8:.0f} bytes; the limit is {limit}")
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         steps = [steps_of(np.frombuffer(x, np.int64)) for x in rows["counts"]]
         items = [np.frombuffer(x, np.uint64) for x in rows["items"]]
-        size = -(-int(each * sum(s.sum() for s in steps)) // 8) * 8 + 64
+        size = -(-int(bits * sum(s.sum() for s in steps)) // 8) * 8 + 64
         field = np.zeros(size, bool)
         for own, upto in zip(items, steps, strict=True):
             step = 1

@@ -235,6 +235,13 @@ def test_count_filter_keeps_every_count_step():
     assert (found >= ngram_scoring.count_at(steps) - 1e-9).all() and (found / counts < 1.6).mean() > 0.95
 
 
+def test_count_filter_refuses_what_does_not_fit(spark):
+    counts, shift = ngram_scoring.ngram_counts(docs(spark, ["one two three four five six"]))
+    assert len(ngram_scoring.build_filter(counts, shift).bits) >= 14
+    with pytest.raises(ValueError, match="the limit is 4"):
+        ngram_scoring.build_filter(counts, shift, limit=4)
+
+
 def test_mixing_meets_its_targets(spark):
     draw = random.Random(7)
     texts = [" ".join(draw.choices(["good", "fine", "nice"] if i % 3 else ["bad", "poor", "sad"], k=30)) for i in range(90)]
