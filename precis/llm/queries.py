@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precis.llm import (
+    exact_duplicates,
     kd_search,
     language_id,
     main_text,
@@ -94,3 +95,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's encoding and of the text decoded from it."""
     model = piece_encoding.read_model(vocabulary_path())
     return piece_encoding.encoding_digests(read_table(spark, folder, "documents"), model)
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which one stays of all with the same text."""
+    found = exact_duplicates.exact_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

@@ -11,8 +11,8 @@ from pyspark.sql.window import Window
 HITS = "query_id long, id long, score double"
 
 
-def usable(vectors: DataFrame, key: str, vector: str, zeros: bool = True) -> DataFrame:
-    """``(id, vector array<double>)`` of the rows that can take part in a search.
+def usable(vectors: DataFrame, key: str, vector: str, zeros: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, vector array<double>)`` of the rows that can take part in a search, and the columns to ``keep``.
 
     Vectors that are null, empty or hold a null or non-finite component are left
     out, and with ``zeros=False`` also those of only zeros. Shorter vectors are
@@ -27,7 +27,7 @@ def usable(vectors: DataFrame, key: str, vector: str, zeros: bool = True) -> Dat
     filled = F.when(F.size(vector) == length, values).otherwise(
         F.concat(values, F.array_repeat(F.lit(0.0), F.lit(length) - F.size(vector)))
     )
-    return rows.select(F.col(key).cast("long").alias("id"), filled.alias("vector"))
+    return rows.select(F.col(key).cast("long").alias("id"), filled.alias("vector"), *keep)
 
 
 def part_of(key: str | Column, parts: int) -> Column:
