@@ -36,7 +36,8 @@ def _frequent(rows: DataFrame) -> DataFrame:
     # A null, which matches no digest, gives a sketch even where there are no rows.
     parts = parts.union(rows.sparkSession.range(1).select(F.lit(None).cast("long"), F.lit(0)))
     sketches = parts.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(short, {TRACKED})").alias("sketch"))
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    # One partition, as sketches can't be combined with what an empty one gives.
+    merged = sketches.repartition(1).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
     return merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {BROADCAST})")).alias("found")).select("found.item")
 
 
