@@ -151,6 +151,13 @@ def canonical_doc_ids(summaries: DataFrame) -> DataFrame:
     )
 
 
+def keyed_summaries(summaries: DataFrame) -> DataFrame:
+    """``(doc_key, doc_id bigint, summary)``: summaries under their exact id string, for ids that are integers."""
+    return summaries.select(F.col("doc_id").alias("doc_key"), parse_long("doc_id").alias("doc_id"), "summary").filter(
+        F.col("doc_id").isNotNull()
+    )
+
+
 def malformed_doc_ids(summaries: DataFrame) -> DataFrame:
     """Summaries whose raw id is not a 64-bit integer, set aside with the raw id."""
     return summaries.filter(parse_long("doc_id").isNull()).select("doc_id", "summary")

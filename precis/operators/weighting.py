@@ -12,9 +12,7 @@ For records ``(doc_id, text)``:
 
 Plan shape. Tokens are counted per ``(doc_id, term)`` with a map-side partial
 aggregate, so an id that carries a large share of all records (a placeholder
-id) is pre-aggregated in every task before the shuffle. After counting, an id
-has at most one row per vocabulary term, which bounds the per-id window that
-finds ``max_freq``. The idf side is one row per term; adaptive execution
+id) is pre-aggregated in every task before the shuffle. The idf side is one row per term; adaptive execution
 decides at run time whether it is small enough to broadcast and splits skewed
 join partitions otherwise. ``N`` is a one-row aggregate and is always
 broadcast.
@@ -22,7 +20,7 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from precis.functions.text import tokens
@@ -42,17 +40,27 @@ def record_terms(records: DataFrame) -> DataFrame:
 
 
 def term_counts(records: DataFrame) -> DataFrame:
-    """``(doc_id, term, freq)``: occurrences of each term over all records of an id."""
+    """``(doc_id, term, freq)``: occurrences of each term over all records of an id.
+
+    Records have an id; saying so here keeps the branches of a weighting plan alike,
+    as joins on the id would say it for theirs only, and one shuffle serves all.
+    """
     return (
-        records.select("doc_id", F.explode(tokens("text")).alias("term"))
+        records.filter(F.col("doc_id").isNotNull())
+        .select("doc_id", F.explode(tokens("text")).alias("term"))
         .groupBy("doc_id", "term")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
 
 
 def max_term_frequency(counts: DataFrame) -> DataFrame:
-    """Term counts with ``max_freq``, the largest count of the same document."""
-    return counts.withColumn("max_freq", F.max("freq").over(Window.partitionBy("doc_id")))
+    """Term counts with ``max_freq``, the largest count of the same document.
+
+    The largest counts are one row per id, aggregated map-side; adaptive execution
+    broadcasts them when they are few and splits an id that holds many terms otherwise.
+    """
+    largest = counts.groupBy("doc_id").agg(F.max("freq").alias("max_freq"))
+    return counts.join(largest, "doc_id").select("doc_id", "term", "freq", "max_freq")
 
 
 def augmented_tf(counts_with_max: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def _corpus(table: str, p: str) -> str:
     CASE WHEN NOT regexp_matches(line, '[^\x00-\x20]') THEN 'blank'
          WHEN len(f) < 2 THEN 'malformed'
          WHEN len(f) = 2 THEN 'bodyless'
+         WHEN contains(f[2], chr(9)) THEN 'malformed'
          ELSE 'record' END AS status,
     f[1] AS title, f[2] AS doc_id, f[3] AS text
   FROM {p}_parsed
@@ -74,8 +75,9 @@ weights AS (
   SELECT tf.doc_id, tf.term, tf.tf, idf.idf, tf.tf * idf.idf AS tfidf FROM tf JOIN idf USING (term)
 )"""
 
-_CORPUS_BASE = "WITH " + _corpus("corpus_lines", "c") + _tokens("c")
-_WEIGHTED = _CORPUS_BASE + _WEIGHTING
+# Common tables c_records and c_tokens, to be followed by a SELECT or more tables.
+CORPUS_TOKENS_SQL = "WITH " + _corpus("corpus_lines", "c") + _tokens("c")
+_WEIGHTED = CORPUS_TOKENS_SQL + _WEIGHTING
 
 
 def _supplied(p: str = "w") -> str:
@@ -195,7 +197,7 @@ DROP_BODYLESS_RECORDS_SQL = (
     "WITH " + _corpus("corpus_lines", "c") + "\nSELECT path, \"offset\", line, n_fields FROM c_classified WHERE status = 'record'"
 )
 
-TOKENIZE_CORPUS_SQL = _CORPUS_BASE + "\nSELECT path, \"offset\", doc_id, seq, term FROM c_tokens"
+TOKENIZE_CORPUS_SQL = CORPUS_TOKENS_SQL + "\nSELECT path, \"offset\", doc_id, seq, term FROM c_tokens"
 
 TERM_COUNTS_SQL = _WEIGHTED + "\nSELECT doc_id, term, freq FROM counts"
 
@@ -362,6 +364,56 @@ ASSEMBLE_SUMMARIES_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, summary FROM s_asse
 CANONICAL_DOC_IDS_SQL = _CORPUS_SUMMARY + "\nSELECT doc_id, summary FROM s_summaries"
 SUMMARIZE_CORPUS_SQL = CANONICAL_DOC_IDS_SQL
 
+KEYED_CORPUS_SUMMARIES_SQL = (
+    _CORPUS_SUMMARY
+    + r"""
+SELECT doc_id AS doc_key, TRY_CAST(doc_id AS BIGINT) AS doc_id, summary FROM s_assembled
+WHERE regexp_matches(doc_id, '^[+-]?[0-9]+$') AND TRY_CAST(doc_id AS BIGINT) IS NOT NULL"""
+)
+
+SEARCH_DOCUMENTS_SQL = (
+    _WEIGHTED
+    + ",\n"
+    + _corpus("sample_lines", "p")
+    + rf""",
+queries AS (SELECT DISTINCT title AS query FROM p_records),
+query_terms AS (SELECT DISTINCT query, unnest({_tokens_expr('query')}) AS term FROM queries),
+scored AS (
+  SELECT query, doc_id, round(sum(tfidf), 9) AS score, count(*)::INTEGER AS matched
+  FROM query_terms JOIN weights USING (term) GROUP BY query, doc_id
+)
+SELECT query, rank::INTEGER AS rank, doc_id, score, matched FROM (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY score DESC, doc_id) AS rank FROM scored
+) WHERE rank <= 10"""
+)
+
+RELATED_DOCUMENTS_SQL = (
+    _WEIGHTED
+    + ",\n"
+    + _corpus("sample_lines", "p")
+    + _tokens("p")
+    + r""",
+p_counts AS (SELECT path, "offset", doc_id, term, count(*) AS freq FROM p_tokens GROUP BY ALL),
+p_vectors AS (
+  SELECT path, "offset", doc_id, term, (0.5 + 0.5 * freq / max(freq) OVER (PARTITION BY path, "offset")) * idf AS weight
+  FROM p_counts LEFT JOIN idf USING (term)
+),
+p_lengths AS (SELECT path, "offset", sqrt(sum(weight * weight)) AS own_length FROM p_vectors GROUP BY ALL),
+lengths AS (SELECT doc_id AS related_id, sqrt(sum(tfidf * tfidf)) AS length FROM weights GROUP BY ALL),
+products AS (
+  SELECT path, "offset", p.doc_id, w.doc_id AS related_id, sum(weight * tfidf) AS product
+  FROM p_vectors p JOIN weights w ON p.term = w.term AND p.doc_id <> w.doc_id WHERE weight * tfidf > 0 GROUP BY ALL
+),
+similarities AS (
+  SELECT path, "offset", doc_id, related_id, round(product / own_length / length, 9) AS similarity
+  FROM products JOIN p_lengths USING (path, "offset") JOIN lengths USING (related_id)
+)
+SELECT path, "offset", doc_id, rank::INTEGER AS rank, related_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY path, "offset" ORDER BY similarity DESC, related_id) AS rank
+  FROM similarities WHERE similarity > 0
+) WHERE rank <= 10"""
+)
+
 SUMMARIZE_CORPUS_WHOLE_BODY_SQL = (
     _WEIGHTED
     + """,
@@ -453,7 +505,7 @@ FROM doc_terms d LEFT JOIN chosen_terms c USING (doc_id, term) GROUP BY d.doc_id
 
 
 WEIGHT_DRIFT_SQL = (
-    _CORPUS_BASE
+    CORPUS_TOKENS_SQL
     + """,
 files AS (SELECT path, min(modified_at) < TIMESTAMP '2026-04-01 00:00:00' AS old FROM corpus_lines GROUP BY path),
 sizes AS (SELECT count(*) AS n, count(*) FILTER (WHERE old) AS n_old FROM c_records JOIN files USING (path)),
@@ -526,6 +578,9 @@ def expected_sql() -> dict[str, str]:
         "stream_tfidf_index": CORPUS_WEIGHTS_SQL,
         "stream_summarize_arrivals": SUMMARIZE_WITH_WEIGHTS_SQL,
         "stream_daily_intake": STREAM_DAILY_INTAKE_SQL,
+        "stream_summarize_corpus": KEYED_CORPUS_SUMMARIES_SQL,
+        "search_documents": SEARCH_DOCUMENTS_SQL,
+        "related_documents": RELATED_DOCUMENTS_SQL,
         "summary_coverage": SUMMARY_COVERAGE_SQL,
         "weight_drift": WEIGHT_DRIFT_SQL,
     }

@@ -78,6 +78,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(p))
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write finished, as Spark's ``_SUCCESS`` file in them shows."""
+    fs, p = _fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(status.getPath().getParent().toString()) for status in fs.globStatus(p) or [])
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder; on HDFS-like file systems this is atomic."""
     fs, src = _fs(spark, source)

@@ -4,7 +4,8 @@ A corpus line is ``title<====>id<====>body``. Every distinct line gets one of
 four kinds:
 
 - ``blank``: no character above U+0020; skipped.
-- ``malformed``: fewer than two fields; set aside with its path and offset.
+- ``malformed``: fewer than two fields, or a record with a tab in its id, which the
+  tab-separated tables could not hold; set aside with its path and offset.
 - ``bodyless``: exactly two fields (an id but no body); skipped.
 - ``record``: three or more fields; title, id and body are the first three and
   later fields are dropped, so a delimiter inside a body ends it.
@@ -27,11 +28,12 @@ BLANK, MALFORMED, BODYLESS, RECORD = "blank", "malformed", "bodyless", "record"
 RECORD_COLUMNS = ["path", "offset", "title", "doc_id", "text"]
 
 
-def _status(line: Column, n_fields: Column) -> Column:
+def _status(line: Column, n_fields: Column, doc_id: Column) -> Column:
     return (
         F.when(is_blank(line), F.lit(BLANK))
         .when(n_fields < 2, F.lit(MALFORMED))
         .when(n_fields == 2, F.lit(BODYLESS))
+        .when(doc_id.contains("\t"), F.lit(MALFORMED))
         .otherwise(F.lit(RECORD))
     )
 
@@ -47,7 +49,7 @@ def classify_corpus_lines(lines: DataFrame) -> DataFrame:
     line = strip_line_end("line")
     stripped = strip_trailing_delimiters(line)
     n_fields = field_count(stripped)
-    status = _status(line, n_fields)
+    status = _status(line, n_fields, record_field(stripped, 1))
     is_record = status == F.lit(RECORD)
     others = [c for c in lines.columns if c not in ("line", "title", "doc_id", "text", "status", "n_fields")]
     return lines.select(
@@ -102,8 +104,7 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
 def drop_bodyless_records(lines: DataFrame) -> DataFrame:
     """Non-blank lines with a body field, with their number of fields.
 
-    Lines with fewer than two fields are malformed and lines with exactly two
-    are bodyless; both are left out.
+    Malformed lines and lines with exactly two fields, which are bodyless, are left out.
     """
     return (
         classify_corpus_lines(lines)

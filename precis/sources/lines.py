@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 LINE_KEY = ("path", "offset")
 
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
 # Largest number of files loaded more than once whose list is broadcast; beyond
 # it the whole table is de-duplicated with a shuffle instead. A path takes well
 # under 200 bytes, so the broadcast stays below a few hundred MB.
@@ -65,15 +67,32 @@ def repeated_row_count(lines: DataFrame) -> DataFrame:
     )
 
 
+def invalid_bytes(text: Column | str) -> Column:
+    """Number of bytes of a text that belong to no valid UTF-8 character.
+
+    The bytes that stay when the text is made valid, without the replacement
+    characters that this puts in, are the valid ones.
+    """
+    valid = F.make_valid_utf8(text)
+
+    def replacements(c: Column | str) -> Column:
+        without = F.octet_length(F.replace(c, F.lit(REPLACEMENT), F.lit("")))
+        return F.octet_length(c) - without
+
+    put_in = replacements(valid) - replacements(text)
+    return F.when(F.is_valid_utf8(text), F.lit(0)).otherwise(F.octet_length(text) - F.octet_length(valid) + put_in)
+
+
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, read without a shuffle: ``(path, offset, line, split_start, n_bytes)``.
+    """The lines of text files, read without a shuffle: ``(path, offset, line, split_start, n_bytes, invalid_bytes)``.
 
     ``offset`` numbers the lines of a file in order but is no byte offset: the
     start of the file split plus the line's place in it would need the bytes of
     all lines before it. ``located_lines`` works the byte offsets out for the
     lines that must report them. Lines end at
     ``\\n``; a carriage return before it stays in the line, where the corpus and
-    term-table readers remove it. Bytes that are not valid UTF-8 become U+FFFD.
+    term-table readers remove it. Bytes that are not valid UTF-8 become U+FFFD (one
+    for a character cut short); ``invalid_bytes`` counts them.
     """
     return spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("path"),
@@ -81,6 +100,7 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.make_valid_utf8("value").alias("line"),
         F.col("_metadata.file_block_start").alias("split_start"),
         (F.octet_length("value") + F.lit(1)).alias("n_bytes"),
+        invalid_bytes("value").alias("invalid_bytes"),
     )
 
 

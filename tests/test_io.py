@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import lines_frame
+from precis.operators.audit import damaged_text_report
 from precis.session import fresh_folder
 from precis.sources.corpus import corpus_quarantine, read_corpus
 from precis.sources.lines import read_text_lines, scan_text_lines
@@ -130,3 +131,20 @@ def test_files_end_to_end(spark, tmp_path):
     assert [(r.offset, r.line) for r in malformed] == [(len(open(corpus / "part-1.txt", "rb").read().rsplit(b"no delimiter", 1)[0]), "no delimiter here")]
     with pytest.raises(FileExistsError):
         cli.summarize(spark, out + ".weights", str(corpus), out)
+
+
+def test_damaged_bytes_are_counted_and_lose_no_record(spark, tmp_path):
+    # Made-up lines, damaged on purpose: a single old byte, characters cut short, a lone continuation byte.
+    damaged = [b"T<====>1<====>caf\xe9 noir\r", b"T<====>2<====>\xe2\x82 \xf0\x9f\x98 x\x80", "T<====>3<====>é � €".encode(), b"", b"\xff\xfe"]
+    (tmp_path / "a.txt").write_bytes(b"".join(line + b"\n" for line in damaged))
+    big = b"T<====>7<====>" + b"word \xe9 " * 50 + b"\n"
+    (tmp_path / "b.txt").write_bytes(big * 2_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        lines = scan_text_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 5
+        found = {r["path"].rsplit("/", 1)[1]: tuple(r)[1:] for r in damaged_text_report(lines).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {"a.txt": (5, 3, 9, 3, 3), "b.txt": (2_000, 2_000, 100_000, 2_000, 100_000)}

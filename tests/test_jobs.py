@@ -12,8 +12,9 @@ from precis.operators import weighting as W
 from precis.plans import corpus_jobs, summary_jobs, tables, upsert
 from precis.plans.tfidf_index import StageStopped, build_tfidf_index, stage_attempts
 from precis.session import fresh_folder, list_folder, read_marker, rename, shared_root, write_marker
+from precis.sources.corpus import corpus_quarantine
 from precis.sources.writers import read_summaries
-from precis.streaming.batch_log import committed_folders
+from precis.streaming.batch_log import finished_batches
 
 # A made-up corpus with a repeated id, a padded id, a non-integer id and broken lines.
 CORPUS = [
@@ -67,7 +68,8 @@ def test_a_marker_cut_short_commits_nothing(spark):
     # A made-up leftover of a job killed while it wrote a marker.
     table = fresh_folder(spark, "test-marker")
     write_marker(spark, f"{table}/_writing-killed", "")
-    assert committed_folders(spark, table) == {}
+    write_marker(spark, f"{table}/batch_id=0/try=killed/part-0", "")
+    assert finished_batches(spark, table) == {}
     assert upsert.current_state(spark, table).count() == 0
     write_marker(spark, f"{table}/done", "x")
     assert read_marker(spark, f"{table}/done") == "x"
@@ -75,6 +77,14 @@ def test_a_marker_cut_short_commits_nothing(spark):
         write_marker(spark, f"{table}/done", "y")
 
 
+def test_a_tab_in_an_id_sets_the_line_aside(spark):
+    lines = lines_frame(spark, ["t<====>a\tb<====>x z", "t<====>1<====>x\ty", "t\tu<====>2<====>x"])
+    out = fresh_folder(spark, "test-tab")
+    found = build_tfidf_index(spark, lines, out)
+    assert sorted((r.doc_id, r.term) for r in found.collect()) == [("1", "x"), ("1", "y"), ("2", "x")]
+    assert [r.offset for r in corpus_quarantine(lines).collect()] == [0]
+
+
 def test_weighting_refuses_an_existing_output(spark):
     lines = lines_frame(spark, CORPUS)
     out = fresh_folder(spark, "test-exists")

@@ -112,6 +112,26 @@ def test_stream_summaries_follow_greatest_body(spark, tmp_path):
     assert reasons == ["id", "malformed"]
 
 
+def test_stream_summaries_of_a_growing_corpus_are_current_after_every_batch(spark, tmp_path):
+    tables = CS.CorpusStreamTables(fresh_folder(spark, "test-corpus-summaries"))
+    handle, published = CS.corpus_summaries_handler(tables), {}
+
+    def checked(batch, batch_id):
+        handle(batch, batch_id)
+        handle(batch, batch_id)  # as if replayed after a stop
+        published[batch_id] = sorted(map(tuple, CS.published_corpus_summaries(spark, tables).collect()))
+
+    _run(spark, tmp_path, checked, tables.checkpoint)
+    lines = _all_lines(spark).dropDuplicates(["path", "offset"])
+    assert len(published) == 6
+    for batch_id, rows in published.items():
+        arrived = [path for path, *_ in FILES[: batch_id + 1]]
+        records = read_corpus(lines.filter(F.col("path").isin(arrived)))
+        documents = S.resolve_duplicate_keys(records)
+        expected = S.keyed_summaries(S.summarize_documents(documents, W.corpus_weights(records)))
+        assert rows == sorted(map(tuple, expected.collect())), batch_id
+
+
 def test_ingest_twice_adds_nothing(spark):
     lines = _all_lines(spark)
     documents, quarantine = fresh_folder(spark, "test-docs"), fresh_folder(spark, "test-quarantine")
