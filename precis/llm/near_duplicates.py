@@ -33,6 +33,7 @@ from precis.llm.common import RecentCache, stored
 SLOTS, ROWS = 144, 6
 WORDS = 5
 PART = 400_000  # shingles signed at once in a task
+LISTED = 1_000_000  # ids broadcast at most, about 30 MB
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -152,13 +153,25 @@ def classes_of(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _sets_of(ids: DataFrame, signed: DataFrame) -> DataFrame:
+    """``(id, size, shingles)`` of the documents in ``ids``.
+
+    A list of ids that is short enough goes to every task, which saves shuffling the
+    sets of all other documents; a longer one is joined.
+    """
+    wanted = stored(ids.select("id").distinct(), "wanted-ids")
+    short = wanted.count() <= LISTED
+    return signed.select("id", "size", "shingles").join(F.broadcast(wanted) if short else wanted, "id", "left_semi")
+
+
 def _similar(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets have at least the given Jaccard similarity."""
     # Sets whose sizes differ too much cannot be similar; only the other pairs take a set along.
     sizes = signed.select("id", "size")
     sized = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
     near = sized.where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")).select("a", "b").distinct()
-    sets = signed.select("id", "shingles")
+    near = stored(near, "pairs")
+    sets = _sets_of(near.select(F.explode(F.array("a", "b")).alias("id")), signed).select("id", "shingles")
     left = near.join(sets, near.a == sets.id).select("a", "b", F.col("shingles").alias("left"))
     both = left.join(sets, left.b == sets.id)
     common = F.size(F.array_intersect("left", "shingles"))
@@ -242,7 +255,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     shingles have a Jaccard similarity of at least ``similarity``. Words are
     runs of anything but white space, in lower case; a text of fewer than five
     words is one shingle. A text that is null or has no word is in a class of
-    its own. Repeated ids share a class; other columns are ignored.
+    its own. Rows that share an id share the smallest of their classes; other columns
+    are ignored.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     worded = rows.where("id is not null and text is not null")
@@ -264,7 +278,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     labelled = bands.join(labels, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
     held = stored(_mixed(labelled, ["band"]).select("id", "class").distinct(), "held")
     members = held.groupBy("class").agg(F.count("*").alias("members"))
-    sets = held.join(members, "class").join(signed.select("id", "size", "shingles").dropDuplicates(["id"]), "id")
+    sets = held.join(members, "class").join(_sets_of(held, signed).dropDuplicates(["id"]), "id")
     last = stored(_similar(_rare_pairs(sets, similarity), signed, similarity), "similar")
     if not last.isEmpty():
         labels = classes_of(links.union(last))
@@ -272,5 +286,6 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     members = copies.join(labels, F.col("first") == labels.id, "left").select(
         copies["id"].alias("doc_id"), F.coalesce("class", "first").alias("class_id")
     )
+    members = members.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))  # ids may repeat
     rest = rows.select(F.col("id").alias("doc_id")).join(members, "doc_id", "left")
     return rest.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -303,3 +303,10 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert (linked["b"]["errors"], linked["c"]["errors"]) == (["type q", "unknown z"], ["type n"])
     assert linked["y"]["errors"] == ["not a JSON object"]
     assert [(r["status"], r["turn"]) for r in rows if r["conv_id"] == 2] == [("orphan", 1)]
+
+
+def test_rows_that_share_an_id_stay_single(spark):
+    texts = [(5, "one two three four five six"), (5, "other words altogether in this one"), (6, "other words altogether in this one")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(rows).collect()
+    assert sorted(map(tuple, found)) == [(5, 5), (5, 5), (6, 5)]
