@@ -14,7 +14,8 @@ Within a bucket of candidates all are first compared with the bucket's first and
 last document, which joins most of a large group at little cost. Documents whose
 buckets still hold several classes are then finished exactly: similar ones must
 share one of their rarest shingles, so a join on those finds every pair that is
-left.
+left. A short sketch of each set tells how much two sets differ at least, which
+spares most comparisons in families of texts that are almost similar enough.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from precis.llm.common import RecentCache, stored
 # 24 bands of 6 slots find a pair of similarity 0.8 with probability 0.9993, one of 0.35 with 0.04.
 SLOTS, ROWS = 144, 6
 WORDS = 5
+SKETCH = 8  # 64-bit numbers of a set's sketch
 PART = 400_000  # shingles signed at once in a task
 LISTED = 1_000_000  # ids broadcast at most, about 30 MB
 
@@ -83,6 +85,15 @@ def band_keys(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parities(items: np.ndarray) -> np.ndarray:
+    """A set's sketch: for each of its bits, whether an odd number of items falls there.
+
+    Where two sketches differ, the sets differ in at least one item of that bit.
+    """
+    bits = np.bincount((mix(items.astype(np.uint64)) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(bits.astype(bool)).view(np.int64)
+
+
 def _bands(sets: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
     """Band keys of weighted sets, one row each."""
     owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -111,8 +122,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(band_ends, np.concatenate(bands)),
                 pa.ListArray.from_arrays(ends, np.concatenate(short)),
                 pa.array(np.diff(ends), pa.int32()),
+                pa.array([parities(x.view(np.uint32)) for x in short], pa.list_(pa.int64())),
             ],
-            ["id", "content", "bands", "shingles", "size"],
+            ["id", "content", "bands", "shingles", "size", "sketch"],
         )
 
     for batch in batches:
@@ -154,14 +166,14 @@ def classes_of(links: DataFrame) -> DataFrame:
 
 
 def _sets_of(ids: DataFrame, signed: DataFrame) -> DataFrame:
-    """``(id, size, shingles)`` of the documents in ``ids``.
+    """``(id, size, shingles, sketch)`` of the documents in ``ids``.
 
     A list of ids that is short enough goes to every task, which saves shuffling the
     sets of all other documents; a longer one is joined.
     """
     wanted = stored(ids.select("id").distinct(), "wanted-ids")
     short = wanted.count() <= LISTED
-    return signed.select("id", "size", "shingles").join(F.broadcast(wanted) if short else wanted, "id", "left_semi")
+    return signed.select("id", "size", "shingles", "sketch").join(F.broadcast(wanted) if short else wanted, "id", "left_semi")
 
 
 def _similar(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
@@ -206,7 +218,7 @@ def _mixed(rows: DataFrame, bucket: list[str]) -> DataFrame:
 def _rare_pairs(held: DataFrame, similarity: float) -> DataFrame:
     """All pairs ``(a, b)`` of different classes that can have the given similarity, and some others.
 
-    ``held`` has ``(id, class, members, size, shingles)``. Put the shingles in one
+    ``held`` has ``(id, class, members, size, shingles, sketch)``. Put the shingles in one
     order, rare ones first. What two documents have before their first common
     shingle is not common, and similar documents have little of that: each at most
     ``1 - similarity`` of its size, both together a smaller part of both sizes.
@@ -223,7 +235,7 @@ def _rare_pairs(held: DataFrame, similarity: float) -> DataFrame:
     early = stored(
         ranked.where(F.col("before") <= (1 - similarity) * F.col("size") + 1e-6).select(
             "shingle", "id", "class", "members", "size", (F.col("before") - part * F.col("size") - 1e-6).alias("excess")
-        ),
+        ).join(held.select("id", "sketch"), "id"),
         "rare-shingles",
     )
     # A pair of two classes has a member outside the shingle's largest class, so that one never meets itself.
@@ -239,11 +251,14 @@ def _rare_pairs(held: DataFrame, similarity: float) -> DataFrame:
         F.col("class").alias("class_a"),
         F.col("size").alias("size_a"),
         F.col("excess").alias("excess_a"),
+        F.col("sketch").alias("sketch_a"),
     )
     sides = F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    other = sided.select("shingle", F.explode(sides).alias("side"), "id", "class", "size", "excess")
+    other = sided.select("shingle", F.explode(sides).alias("side"), "id", "class", "size", "excess", "sketch")
     fits = (F.col("class") != F.col("class_a")) & (F.col("excess") + F.col("excess_a") <= 0)
     fits &= F.least("size", "size_a") >= similarity * F.greatest("size", "size_a")
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_a")[i])) for i in range(SKETCH))
+    fits &= differing <= part * (F.col("size") + F.col("size_a")) + 1e-6
     met = first.join(other, (first["shingle"] == other["shingle"]) & (first["side"] == other["side"]) & fits)
     return met.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
@@ -261,7 +276,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     worded = rows.where("id is not null and text is not null")
     signed = stored(
-        worded.mapInArrow(_sign, "id long, content binary, bands array<long>, shingles array<int>, size int"), "signatures"
+        worded.mapInArrow(_sign, "id long, content binary, bands array<long>, shingles array<int>, size int, sketch array<long>"), "signatures"
     )
     # Copies: one document stands for all that have the same words.
     content = signed.select("id", "content")

@@ -310,3 +310,13 @@ def test_rows_that_share_an_id_stay_single(spark):
     rows = spark.createDataFrame(texts, "doc_id long, text string")
     found = near_duplicates.near_duplicate_classes(rows).collect()
     assert sorted(map(tuple, found)) == [(5, 5), (5, 5), (6, 5)]
+
+
+def test_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(7)
+    for size in (1, 50, 3_000):
+        a = np.unique(rng.integers(0, 2**32, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[size // 5 :], rng.integers(0, 2**32, size // 5, dtype=np.uint64)]))
+        apart = near_duplicates.parities(a) ^ near_duplicates.parities(b)
+        assert sum(int(x).bit_count() for x in apart.view(np.uint64)) <= len(np.setxor1d(a, b))
+        assert not (near_duplicates.parities(a) ^ near_duplicates.parities(a[::-1])).any()
