@@ -193,6 +193,32 @@ def summarize_documents(
     return assemble_summaries(chosen)
 
 
+def varied_sentences(scored: DataFrame, weighted_terms: DataFrame, n: int = SENTENCES_PER_SUMMARY) -> DataFrame:
+    """``(doc_id, pos, sentence)``: up to ``n`` sentences per document that say different things.
+
+    Sentences are chosen one at a time. A sentence's score is lowered by its overlap:
+    the part of its terms' weight that lies on terms of sentences already chosen. The
+    highest lowered score wins, rounded to nine decimals, then the first text in UTF-16 order.
+    ``scored`` holds distinct sentences (see ``dedupe_sentences``) and
+    ``weighted_terms`` their terms; both are read ``n`` times, so store them first.
+    Each turn is a join by document and term, however long a document is.
+    """
+    chosen = None
+    for _ in range(n):
+        left, lowered = scored, F.col("score")
+        if chosen is not None:
+            said = weighted_terms.join(chosen.select("doc_id", "pos"), ["doc_id", "pos"]).select("doc_id", "term").distinct()
+            overlap = weighted_terms.join(said.withColumn("_said", F.lit(True)), ["doc_id", "term"], "left").groupBy("doc_id", "pos")
+            shares = overlap.agg(F.sum("tfidf").alias("_all"), F.sum(F.when(F.col("_said"), F.col("tfidf"))).alias("_again"))
+            left = scored.join(chosen.select("doc_id", "pos"), ["doc_id", "pos"], "left_anti").join(shares, ["doc_id", "pos"], "left")
+            part = F.when(F.col("_all") > 0, F.coalesce("_again", F.lit(0.0)) / F.col("_all")).otherwise(F.lit(0.0))
+            lowered = F.col("score") * (1 - part)
+        order = Window.partitionBy("doc_id").orderBy(F.round(lowered, 9).desc(), utf16_order_key("sentence"))
+        best = left.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1).select("doc_id", "pos", "sentence")
+        chosen = best if chosen is None else chosen.unionByName(best)
+    return chosen
+
+
 def summarize_records(
     records: DataFrame,
     weights: DataFrame,

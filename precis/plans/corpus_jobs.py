@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precis.operators import audit, estimates, ranking
+from precis.operators import audit, estimates, phrases, ranking
 from precis.plans import ingest
 from precis.operators import weighting as W
 from precis.plans import tables
@@ -185,3 +185,9 @@ def weight_drift(spark: SparkSession, folder: str, before: str = "2026-04-01 00:
     records = tables.records(spark, folder)
     bound = F.lit(before).cast(records.schema["modified_at"].dataType)
     return W.weight_drift(records, F.col("modified_at") < bound)
+
+
+def key_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """``(first, second, freq, score)``: neighbouring words that occur together more often than by chance."""
+    pairs = tables.store_table(spark, phrases.neighbouring_words(tables.records(spark, folder)), "word-pairs")
+    return phrases.key_phrases(pairs)

@@ -371,6 +371,33 @@ SELECT doc_id AS doc_key, TRY_CAST(doc_id AS BIGINT) AS doc_id, summary FROM s_a
 WHERE regexp_matches(doc_id, '^[+-]?[0-9]+$') AND TRY_CAST(doc_id AS BIGINT) IS NOT NULL"""
 )
 
+KEY_PHRASES_SQL = (
+    "WITH "
+    + _corpus("corpus_lines", "c")
+    + rf""",
+sentences AS (SELECT unnest(string_split(text, '. ')) AS sentence FROM c_records),
+words AS (SELECT {_tokens_expr('sentence')} AS w FROM sentences),
+pairs AS (
+  SELECT p[1] AS first, p[2] AS second, count(*) AS freq
+  FROM (SELECT unnest(list_transform(range(1, len(w)), lambda i: [w[i], w[i + 1]])) AS p FROM words) GROUP BY ALL
+),
+cells AS (
+  SELECT first, second, freq, freq::DOUBLE AS k, sum(freq) OVER (PARTITION BY first)::DOUBLE AS a,
+    sum(freq) OVER (PARTITION BY second)::DOUBLE AS b, sum(freq) OVER ()::DOUBLE AS n
+  FROM pairs
+),
+scored AS (
+  SELECT first, second, freq, k > a * b / n AS above, 2 * (
+    k * ln(k * n / (a * b))
+    + CASE WHEN a > k THEN (a - k) * ln((a - k) * n / (a * (n - b))) ELSE 0 END
+    + CASE WHEN b > k THEN (b - k) * ln((b - k) * n / ((n - a) * b)) ELSE 0 END
+    + CASE WHEN n - a - b + k > 0 THEN (n - a - b + k) * ln((n - a - b + k) * n / ((n - a) * (n - b))) ELSE 0 END
+  ) AS score
+  FROM cells
+)
+SELECT first, second, freq, score FROM scored WHERE freq >= 5 AND above AND score >= 10.83"""
+)
+
 SEARCH_DOCUMENTS_SQL = (
     _WEIGHTED
     + ",\n"
@@ -579,6 +606,7 @@ def expected_sql() -> dict[str, str]:
         "stream_summarize_arrivals": SUMMARIZE_WITH_WEIGHTS_SQL,
         "stream_daily_intake": STREAM_DAILY_INTAKE_SQL,
         "stream_summarize_corpus": KEYED_CORPUS_SUMMARIES_SQL,
+        "key_phrases": KEY_PHRASES_SQL,
         "search_documents": SEARCH_DOCUMENTS_SQL,
         "related_documents": RELATED_DOCUMENTS_SQL,
         "summary_coverage": SUMMARY_COVERAGE_SQL,

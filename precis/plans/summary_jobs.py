@@ -215,3 +215,18 @@ def summary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     documents, weights = _corpus_documents(spark, folder)
     chosen = S.top_sentences_per_document(S.score_candidates(S.candidate_sentences(documents), weights))
     return S.summary_coverage(chosen, weights)
+
+
+def varied_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_key, doc_id, summary)``: corpus summaries whose sentences say different things.
+
+    Summaries under ids that are not integers are set aside.
+    """
+    documents, weights = _corpus_documents(spark, folder)
+    candidates = S.candidate_sentences(documents)
+    terms = tables.store_table(spark, S.lookup_term_weights(S.distinct_sentence_terms(candidates), weights), "sentence-terms")
+    scored = tables.store_table(spark, S.dedupe_sentences(S.sentence_scores(candidates, terms)), "scored-sentences")
+    chosen = S.varied_sentences(scored, terms)
+    summaries = tables.store_table(spark, S.assemble_summaries(chosen), "varied-summaries")
+    tables.store_table(spark, S.malformed_doc_ids(summaries), "malformed-summary-ids")
+    return S.keyed_summaries(summaries)
