@@ -30,6 +30,8 @@ MARKUP = re.compile(
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
+# Names such as "with-sidebar" tell how a page is laid out, not what the element holds.
+LAYOUT_NAME = re.compile(r"(?<![\w-])(?:with|without|has|no)[-_][\w-]*")
 # Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
@@ -46,7 +48,7 @@ CLOSED = 1e-6  # probability of being content inside an element that is known to
 STRONGEST = 3.0  # most that one sign may say, as log-odds; pages to come may differ from the labelled ones
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disclaimer footer form header login masthead menu modal nav navbar navigation newsletter notice notices pagination "
+    "disclaimer discussion footer form header login masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted promotion related replies reply respond share sharing sidebar signup skip social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
@@ -70,6 +72,7 @@ def parse(html: str) -> list[Node]:
     run: list[str] = []
     links = at = 0
     link_from = -1
+    spans: list[tuple[int, int, int] | None] = []  # open spans; where the text was before one that holds no content
 
     def flush() -> None:
         nonlocal links, link_from
@@ -83,6 +86,7 @@ def parse(html: str) -> list[Node]:
             parent = open_nodes[-1]
             nodes.append(Node(parent, "#text", (f"length {size}", f"links {linked}"), text, nodes[parent].closed))
         run.clear()
+        spans.clear()
         links, link_from = 0, 0 if link_from >= 0 else -1
 
     for mark in MARKUP.finditer(html):
@@ -93,7 +97,14 @@ def parse(html: str) -> list[Node]:
         if not tag:
             continue
         tag = tag.lower()
-        if tag in INLINE and not (tag == "span" and OTHER_NAMES.intersection(names(mark[4]))):
+        if tag == "span":
+            if not mark[2]:
+                spans.append((len(run), links, link_from) if OTHER_NAMES.intersection(names(mark[4])) else None)
+            elif spans and (before := spans.pop()):
+                del run[before[0] :]
+                links, link_from = before[1:]
+            continue
+        if tag in INLINE:
             if tag == "a":
                 size = sum(map(len, run))
                 if mark[2] and link_from >= 0:
@@ -126,7 +137,8 @@ def names(attributes: str) -> set[str]:
     """Words of an element's class, id and role."""
     if not attributes or "=" not in attributes:
         return set()
-    return {word.lower() for found in NAMED.findall(attributes) for word in NAME_WORD.findall(" ".join(found))}
+    given = (LAYOUT_NAME.sub(" ", " ".join(found)) for found in NAMED.findall(attributes))
+    return {word.lower() for value in given for word in NAME_WORD.findall(value)}
 
 
 def landmark_labels(nodes: list[Node]) -> list[bool] | None:

@@ -320,3 +320,15 @@ def test_sketches_differ_no_more_than_their_sets():
         apart = near_duplicates.parities(a) ^ near_duplicates.parities(b)
         assert sum(int(x).bit_count() for x in apart.view(np.uint64)) <= len(np.setxor1d(a, b))
         assert not (near_duplicates.parities(a) ^ near_duplicates.parities(a[::-1])).any()
+
+
+def test_main_text_keeps_what_follows_an_advert_and_drops_discussions(spark):
+    # Made-up pages: an advert inside a sentence, a layout name around everything, comments under another name.
+    advert = PAGE.replace("Some text that is", 'Some text <span class="ad">Buy <span>now</span>!</span>that is')
+    sentence = "<p>This long sentence is what the page is about, and it should stay whole.</p>"
+    layout = f'<html><body><div class="layout with-sidebar"><div class="text">{sentence * 3}</div></div></body></html>'
+    comments = PAGE.replace("</article>", '<section id="discussion"><p>I did not like this text at all, sorry to say.</p></section></article>')
+    pages = spark.createDataFrame([(i, "u", PAGE) for i in range(20)] + [(20, "u", advert), (22, "u", comments)], "page_id long, url string, html string")
+    rows = {r["page_id"]: r["text"] for r in main_text.main_texts(pages, main_text.learn(pages)).collect()}
+    assert rows[20] == rows[22] == rows[0]
+    assert not any(node.closed for node in main_text.parse(layout))
