@@ -5,10 +5,11 @@ Two kinds of evidence give spans:
 * patterns: an assignment to a well-known name, an access key id, a long run of
   hexadecimal digits;
 * assignments: the text is read as pairs of a name and a value, in the forms of
-  common languages and configuration files. A value that is itself a name
-  assigned earlier in the text stands for that name's literal. Literals are
-  scored by how sensitive the names are that they reach and by how random they
-  look.
+  common languages and configuration files: assignments, calls, attributes and
+  elements. A value that is itself a name given a value elsewhere in the text
+  stands for that name's literal, and strings joined to one value are one literal.
+  Literals are scored by how sensitive the names are that they reach and by how
+  random they look.
 """
 
 from __future__ import annotations
@@ -39,12 +40,35 @@ SENSITIVE = {
     "key": 0.6, "auth": 0.6, "authorization": 0.8, "bearer": 0.8, "private": 0.4,
     "access": 0.3, "api": 0.3, "client": 0.2, "signing": 0.4, "encryption": 0.4,
 }
-NAME_LENGTH = 100  # longer runs of name characters are no names of variables
-NAME = re.compile(r"""([A-Za-z_$][\w$.-]*)["'\]]{0,2}[\x20\t]*(?::[\x20\t]*\w+[\x20\t]*)?$""", re.ASCII)
-SIGN = re.compile(r"(?<![=!<>:])(?::=|=>|=|:)(?![=:/])[\x20\t]*")
-VALUE = re.compile(r""""([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`|([\w$+/.=-]+)""", re.ASCII)
+# A name ends at two separators in a row, so that reading a line of dashes takes one pass.
+NAME = r"[A-Za-z_$][\w$]*+(?:[.-][\w$]++)*+"
+# Where a text gives a name a value: the value begins at the end of the match.
+SITE = re.compile(
+    rf"""
+      # name="Password" value="...", name: PASSWORD and value: ... on the next line, <entry key="password">...<
+      (?:^[\x20\t]*+(?:-[\x20\t]++)?+)?+(?<![\w$])(?i:key|name|id)["']?[\x20\t]*+[=:][\x20\t]*+["']?(?P<pair>{NAME})["']?
+        (?:\s*+,?\s*+["']?(?i:value)["']?[\x20\t]*+[=:]|(?P<entry>>))
+    | <(?P<element>{NAME})>
+      # define("PASSWORD", "...")
+    | \(\s*+["'](?P<argument>{NAME})["']\s*+,
+      # password = "...", password: str = "...", settings['password'] = "...", "password": "...", password: ...
+    | (?P<line>^[\x20\t]*+(?:(?:export|set|-)[\x20\t]++)?+)?+(?<![\w$])(?<![\w$][.-])(?P<name>{NAME})(?P<close>["'\]]{{0,2}}+)[\x20\t]*+
+        (?::[\x20\t]*+\w++[\x20\t]*+(?==))?+(?:=>|[+?]?=(?![=~])|:=|:(?![:/=]))
+    | [=:>(]  # a sign that gives nothing a value
+    """,
+    re.ASCII | re.MULTILINE | re.VERBOSE,
+)
+SIGN = re.compile(r"[=:>(]")  # every site has one of these
+STRING = r"""(?:"(?:[^"\\\n]|\\[\s\S])*+"|'(?:[^'\\\n]|\\[\s\S])*+'|`(?:[^`\\\n]|\\[\s\S])*+`)"""
+JOINT = r"(?:\s*+(?:[+&\\]\s*+|\|\|\s*+)?+|\s++\.\s++)"
+# Strings joined by a sign, or just one after the other, are one literal.
+STRINGS = re.compile(rf"{STRING}(?:{JOINT}{STRING}(?!\s*+[:=]))*+")
+JOINTS = re.compile(rf"""(?<!\\)(["'`]){JOINT}["'`]""")
+BEFORE = re.compile(r"""[\x20\t]*+(?:(?:\(\s*+|\s*+|[A-Za-z]{1,2})(?=["'`])|(?i:bearer|basic)[\x20\t]++)?+""")
+WORD = re.compile(r"""(?:[\w$/.-]|\+(?!["'`]))++(?:={1,2}+(?![=\w$"'`]))?+""", re.ASCII)
+PLUS = re.compile(r"""[\x20\t]*+(?:\+|&|\|\|)\s*+(?=["'`\w$])""", re.ASCII)
+ELEMENT_TEXT = re.compile(r"\s*+([^\s<]++)(?=\s*+</)")
 # An unquoted value of a settings line goes on to the next white space, whatever marks it has ...
-SETTING = re.compile(r"(?:^|\n)[\x20\t]*(?:export[\x20\t]+|-[\x20\t]+)?[\w$.-]+[\x20\t]*$", re.ASCII)
 PLAIN = re.compile(r"[^\s#]\S*")
 # ... unless the rest of the line reads as source code: a name, a call or an element.
 SOURCE = re.compile(r"[A-Za-z_$][\w$.]*(?:(?:\(.*\)|\[.*\])[\w$.]*)?[;,()\[\]{}]*[\x20\t\r]*$", re.ASCII | re.MULTILINE)
@@ -65,25 +89,82 @@ def literal_score(value: str) -> float:
     return min(1.0, bits / 3.5) * (0.5 if value.isalpha() else 1.0)
 
 
+def value_sites(text: str) -> Iterator[re.Match]:
+    """Places where a name gets a value; only the two words before a sign are looked at closely."""
+    at = 0
+    while sign := SIGN.search(text, at):
+        before = text[at : sign.start()].rsplit(None, 2)
+        site = SITE.search(text, at + len(before[0]) if len(before) == 3 else at)
+        if site.lastgroup:
+            yield site
+        at = site.end()
+
+
+def read_value(text: str, site: re.Match) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Spans of the literals and of the bare words that make up the value given at a place."""
+    if site["element"] or site["entry"]:
+        inner = ELEMENT_TEXT.match(text, site.end())
+        return ([inner.span(1)] if inner else []), []
+    at = BEFORE.match(text, site.end()).end()
+    literals, words = [], []
+    if site["line"] is not None and not site["close"] and text[at : at + 1] not in ('"', "'", "`") and not SOURCE.match(text, at):
+        plain, word = PLAIN.match(text, at), WORD.match(text, at)
+        if plain and (not word or plain.end() > word.end()):
+            return [plain.span()], []
+    while True:
+        if strings := STRINGS.match(text, at):
+            literals.append((strings.start() + 1, strings.end() - 1))
+        elif word := WORD.match(text, at):
+            words.append(word.span())
+        else:
+            break
+        more = PLUS.match(text, (strings or word).end())
+        if not more:
+            break
+        at = more.end()
+    return literals, words
+
+
 def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
-    """``(name, start, end)`` of every literal that an assignment gives to a name, directly or through constants."""
-    known: dict[str, tuple[int, int]] = {}
-    for sign in SIGN.finditer(text):
-        before = text[max(0, sign.start() - NAME_LENGTH) : sign.start()]
-        name = NAME.search(before)
-        if not name:
-            continue
-        value = VALUE.match(text, sign.end())
-        plain = None
-        if (not value or value.lastindex == 4) and SETTING.search(before) and not SOURCE.match(text, sign.end()):
-            plain = PLAIN.match(text, sign.end())
-        if not value and not plain:
-            continue
-        span = plain.span() if plain else value.span(value.lastindex)
-        if value and value.lastindex == 4 and span == value.span():  # a bare word: a constant, or an unquoted literal
-            span = known.get(value[4], span)
-        known[name[1]] = span
-        yield name[1], *span
+    """``(name, start, end)`` of every literal that reaches a name, directly or through constants.
+
+    A bare word stands for the value that its name was given last before, or else
+    first after. A literal that reaches several names comes once, with the most
+    sensitive of them. A bare word that is given no value is a literal itself.
+    """
+    names: list[str] = []
+    literals: list[list[tuple[int, int]]] = []
+    constants: list[list[int]] = []  # per place, the places that give its bare words their values
+    latest: dict[str, int] = {}
+    waiting: dict[str, list[tuple[int, tuple[int, int]]]] = {}
+    for place, site in enumerate(value_sites(text)):
+        name = site["name"] or site["pair"] or site["argument"] or site["element"]
+        own, words = read_value(text, site)
+        names.append(name)
+        literals.append(own)
+        constants.append([])
+        for user, _ in waiting.pop(name, ()):
+            constants[user].append(place)
+        for start, end in words:
+            word = text[start:end]
+            if word in latest:
+                constants[place].append(latest[word])
+            else:
+                waiting.setdefault(word, []).append((place, (start, end)))
+        if own or words:
+            latest[name] = place
+    for uses in waiting.values():
+        for user, span in uses:
+            literals[user].append(span)
+    seen: set[int] = set()
+    for first in sorted(range(len(names)), key=lambda i: -name_score(names[i])):
+        open_places = [first]
+        while open_places:
+            place = open_places.pop()
+            if place not in seen:
+                seen.add(place)
+                yield from ((names[first], *span) for span in literals[place])
+                open_places += constants[place]
 
 
 def find_spans(text: str, threshold: float = 0.6) -> list[tuple[int, str, int]]:
@@ -94,11 +175,12 @@ def find_spans(text: str, threshold: float = 0.6) -> list[tuple[int, str, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "(" in text or ">" in text:
         found += {
             (start, 3, end)
             for name, start, end in assigned_literals(text)
-            if (score := name_score(name)) >= threshold and score * literal_score(text[start:end]) >= threshold
+            if (score := name_score(name)) >= threshold
+            and score * literal_score(JOINTS.sub("", text[start:end])) >= threshold
         }
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
