@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from precis.llm.common import stored
 
+BOUND = 0.03  # a domain's error counts for at most 1 / BOUND times what it would with all documents
+
 
 def words_of(text: str | Column) -> Column:
     """Hashes of the words of a text, which are what stands between its spaces."""
@@ -84,6 +86,7 @@ def mixing_rates(
     targets: dict[str, float] | None = None,
     total: float | None = None,
     without: tuple[str, ...] = (),
+    gains: dict[str, float] | None = None,
     rounds: int = 20,
 ) -> DataFrame:
     """``(doc_id, tokens, shares map<domain, double>, rate)`` of every row.
@@ -92,7 +95,7 @@ def mixing_rates(
     not named get none. ``total`` is the number of tokens wanted, by default as
     many as the corpus has. Without ``targets`` every domain shall
     have the tokens that it has without the documents that most likely belong to
-    a domain in ``without``. Targets that nonnegative rates can't meet are
+    a domain in ``without``, times its number in ``gains`` (1 if it has none). Targets that nonnegative rates can't meet are
     approached as closely as the steps get. Rows with no token keep the rate that
     their shares give; an empty table gives an empty table.
     """
@@ -105,51 +108,59 @@ def mixing_rates(
         likely = F.array_position("shares", F.array_max("shares")) - 1
         kept = table.where(~likely.isin([i for i, d in enumerate(domains) if d in without]))
         held = kept.agg(*[F.sum(F.col("tokens") * F.get("shares", F.lit(i))) for i in range(n)]).first()
-        wanted = np.array([x or 0.0 for x in held]) / scale
+        wanted = np.array([(x or 0.0) * (gains or {}).get(d, 1.0) for x, d in zip(held, domains, strict=True)]) / scale
     else:
         wanted = np.array([targets.get(d, 0.0) for d in domains])
         wanted = wanted / max(wanted.sum(), 1e-300) * (sums if total is None else total) / scale
 
-    def rate_at(slope: np.ndarray) -> Column:
-        return F.greatest(F.lit(0.0), 1.0 - sum(F.get("shares", F.lit(i)) * float(x) for i, x in enumerate(slope)))
-
-    def sums_at(slope: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Error of the expected totals, how they answer to the rates above zero, and what the steps lower."""
-        share = [F.get("shares", F.lit(i)) for i in range(n)]
-        rated = table.withColumn("rate", rate_at(slope))
+    share = [F.get("shares", F.lit(i)) for i in range(n)]
+
+    def rate_after(steps: list[np.ndarray]) -> Column:
+        """A document's rate: it starts at 1, and no step takes it below zero."""
+        if not steps:
+            return F.lit(1.0)
+        slopes = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
+        return F.aggregate(
+            slopes,
+            F.lit(1.0),
+            lambda rate, slope: F.greatest(F.lit(0.0), rate - sum(x * F.get(slope, F.lit(i)) for i, x in enumerate(share))),
+        )
+
+    def sums_after(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected totals of the domains, and the second moments of the shares where the rate is above zero."""
+        rated = table.withColumn("rate", rate_after(steps))
         reached = [F.sum(F.col("rate") * F.col("tokens") * x) / scale for x in share]
         open_tokens = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0) / scale
-        curve = [F.sum(open_tokens * x * y) for x in share for y in share]
-        squares = F.sum(F.col("rate") ** 2 * F.col("tokens")) / scale
-        values = np.array([x or 0.0 for x in rated.agg(*reached, *curve, squares).first()])
-        return values[:n] - wanted, values[n:-1].reshape(n, n), values[-1] / 2 + float(slope @ wanted)
-
-    # The gradient of the squared error in a document's rate is the error weighted by its
-    # shares, so all steps together are one slope for each domain. They are added up before
-    # the rates are cut off at zero; the curvature scales them.
-    slope = np.zeros(n)
-    error, curve, height = sums_at(slope)
-    pace = 1.0
-    for _ in range(rounds):
-        if np.abs(error).max() < 1e-7 or pace < 1e-4:
-            break
-        step = np.linalg.solve(curve + 1e-9 * np.eye(n), error)
-        ahead = sums_at(slope + pace * step)
-        if ahead[2] <= height - 1e-4 * pace * float(step @ error) or np.abs(ahead[0]).max() < np.abs(error).max() / 2:
-            slope, (error, curve, height), pace = slope + pace * step, ahead, min(1.0, 4 * pace)
-        else:
-            pace /= 4
-    rate = rate_at(slope)
+        moments = [F.sum(open_tokens * x * y) for x in share for y in share]
+        values = np.array([x or 0.0 for x in rated.agg(*reached, *moments).first()])
+        return values[:n], values[n:].reshape(n, n)
+
+    # The gradient of the squared error in a document's rate is the error weighted by the
+    # document's shares. A domain's error counts for more the fewer tokens can still answer
+    # to it, so that a small domain doesn't hold up the others; the moments of all documents
+    # bound how much more. Steps are kept as one slope per domain instead of a rate per row.
+    steps: list[np.ndarray] = []
+    reached, moments = sums_after(steps)
+    bound = BOUND * moments + 1e-9 * np.eye(n)
+    while np.abs(reached - wanted).max() > 1e-6 and len(steps) < rounds:
+        steps.append(np.linalg.solve(moments + bound, reached - wanted))
+        reached, moments = sums_after(steps)
+    rated = table.withColumn("rate", rate_after(steps))
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
-    return table.select("doc_id", "tokens", named.alias("shares"), rate.alias("rate"))
+    return rated.select("doc_id", "tokens", named.alias("shares"), "rate")
 
 
-def repeat_by_rate(documents: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each document as many times as its rate, rounded to a whole number; below one half it goes.
+def repeat_by_rate(documents: DataFrame, rates: DataFrame, least: float = 0.5) -> DataFrame:
+    """Each document as many times as its rate says.
 
+    A hash of the id decides whether the fraction of a rate above 1 gives one more
+    copy, so that many documents together meet their rates. Below 1 nothing is
+    drawn: a document stays once if its rate is at least ``least``, else it goes.
     ``rates`` has ``(doc_id, rate)``; of repeated ids the largest rate counts.
     Columns stay as they are.
     """
-    times = rates.groupBy("doc_id").agg(F.round(F.max("rate")).cast("int").alias("times")).where("times > 0")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    copies = F.when(F.col("rate") >= 1, F.floor(F.col("rate") + draw)).when(F.col("rate") >= least, 1).otherwise(0)
+    times = rates.groupBy("doc_id").agg(F.max("rate").alias("rate")).select("doc_id", copies.cast("int").alias("times")).where("times > 0")
     found = documents.alias("d").join(times.alias("t"), F.col("d.doc_id") == F.col("t.doc_id"))
     return found.select(F.explode(F.array_repeat(F.struct("d.*"), F.col("t.times"))).alias("row")).select("row.*")
