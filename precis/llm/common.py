@@ -32,16 +32,22 @@ def fold(key: str, parts: int) -> Column:
 class RecentCache(dict):
     """A dictionary of at most about ``2 * size`` entries that keeps what was used lately.
 
+    Keys longer than ``LONGEST`` are not kept, so that its memory has a bound.
+
     ``make`` gets a missing key and returns its value. When the young half is
     full it becomes the old half; entries of the old half that are asked for
     again move back.
     """
 
+    LONGEST = 200
+
     def __init__(self, make, size: int):
         super().__init__()
         self.make, self.size, self.old = make, size, {}
 
     def __missing__(self, key):
+        if len(key) > self.LONGEST:
+            return self.make(key)
         value = self.old.get(key)
         if value is None:
             value = self.make(key)

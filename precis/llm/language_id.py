@@ -170,7 +170,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     scores = np.concatenate([scores, np.log(np.maximum(total, 1e-300))])
                 names, shares = [], []
                 for words in texts:
-                    if not words or not languages:
+                    # Signs such as a raised two pass for letters in the pattern, but are none.
+                    if not languages or not any(letter.isalpha() for word in words for letter in word):
                         names.append(UNKNOWN)
                         shares.append(0.0)
                         continue

@@ -20,14 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Comments, elements whose content is no text, then tags.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|object|head)(?=[\s>/]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+def markup(attributes: str, end: str) -> re.Pattern:
+    """Comments, elements whose content is no text, then tags."""
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)"
+        r"|<(script|style|noscript|template|textarea|select|svg|iframe|object|head)(?=[\s>/]).*?(?:</\1\s*>|\Z)"
+        rf"|<(/?)([a-zA-Z][^\s/>]*)({attributes}){end}"
+        r"|<[!?][^>]*(?:>|\Z)",
+        re.DOTALL | re.IGNORECASE,
+    )
+
+
+# The last group of MARKUP matches where a quote or the tag itself never closes.
+MARKUP = markup(r"""(?:[^>"']++|"[^"]*"|'[^']*')*+""", r"""(?:>|(\Z|["']))""")
+# From there on, tags end at the next ">" whatever the quotes say.
+LOOSE_MARKUP = markup("[^<>]*+", ">")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 # Names such as "with-sidebar" tell how a page is laid out, not what the element holds.
@@ -65,6 +72,17 @@ class Node:
     closed: bool = False  # inside an element that is known to hold no content
 
 
+def marks(html: str) -> Iterator[re.Match]:
+    """All markup of a page in order."""
+    pattern, at = MARKUP, 0
+    while mark := pattern.search(html, at):
+        if pattern is MARKUP and mark[5] is not None:
+            pattern, at = LOOSE_MARKUP, mark.start()
+        else:
+            yield mark
+            at = mark.end()
+
+
 def parse(html: str) -> list[Node]:
     """The page's block elements and its runs of text, parents first, runs in page order."""
     nodes = [Node(-1, "#page", ("<#page>",))]
@@ -89,7 +107,7 @@ def parse(html: str) -> list[Node]:
         spans.clear()
         links, link_from = 0, 0 if link_from >= 0 else -1
 
-    for mark in MARKUP.finditer(html):
+    for mark in marks(html):
         if mark.start() > at:
             run.append(html[at : mark.start()])
         at = mark.end()

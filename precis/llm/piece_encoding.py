@@ -67,6 +67,7 @@ class PieceCodec:
         self.matcher.make_automaton()
         # For each piece its length and the next shorter piece with which it begins.
         self.lengths = {i: len(piece) for i, piece in self.pieces.items()}
+        self.reach = max(self.lengths.values(), default=1)
         self.shorter = {
             i: next((self.ids[p] for n in range(len(piece) - 1, 0, -1) if (p := piece[:n]) in self.matcher), -1)
             for i, piece in self.pieces.items()
@@ -130,12 +131,16 @@ class PieceCodec:
     def _search(self, text: str) -> list[int]:
         """Pieces of a text whose characters are all in the vocabulary."""
         longest, shorter, lengths, fits = self.matcher.iter_long, self.shorter, self.lengths, self.fits
+        reach = self.reach
         size, at, last = len(text), 0, -1
-        failed = 0  # a bit for each position that is no piece boundary
+        failed = bytearray(size // 8 + 1)  # a bit for each position that is no piece boundary
         out: list[int] = []
-        piece = next(longest(text))[1]
+        piece = next(longest(text[:reach]))[1]
         while True:
-            while piece >= 0 and (failed >> at + lengths[piece] & 1 or last >= 0 and not fits[last, piece]):
+            while piece >= 0:
+                end = at + lengths[piece]
+                if not failed[end >> 3] >> (end & 7) & 1 and (last < 0 or fits[last, piece]):
+                    break
                 piece = shorter[piece]
             if piece >= 0:
                 out.append(piece)
@@ -143,9 +148,9 @@ class PieceCodec:
                 at += lengths[piece]
                 if at == size:
                     return out
-                piece = next(longest(text, at))[1]
+                piece = next(longest(text[at : at + reach]))[1]
             else:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 piece = out.pop()
                 at -= lengths[piece]
                 last = out[-1] if out else -1
