@@ -28,6 +28,7 @@ END = np.uint64(0x5851F42D4C957F2D)  # the end of a text, as a token
 BASE = 1.5  # ratio between two steps of the count scale
 PROBES = 4
 PART = 500_000  # tokens that a task counts before it hands them on
+ASKED = 100_000  # n-grams that the filter is asked for at once, and tokens of texts scored together
 
 
 def token_hashes(cache: dict, text: str | None) -> np.ndarray:
@@ -92,6 +93,8 @@ class CountFilter:
 
     def counts(self, items: np.ndarray) -> np.ndarray:
         """Approximate count of each n-gram: ask for step 1, 2, ... until the filter says no."""
+        if len(items) > ASKED:
+            return np.concatenate([self.counts(items[i : i + ASKED]) for i in range(0, len(items), ASKED)])
         segment = (items >> np.uint64(self.shift)).astype(np.int64) if self.shift < 64 else np.zeros(len(items), np.int64)
         start, size = self.starts[segment], self.starts[segment + 1] - self.starts[segment]
         found = np.zeros(len(items), np.int64)
