@@ -205,11 +205,16 @@ def build_filter(counts: DataFrame, shift: int, bits: float = 8.0, limit: int =
                 own, upto = own[upto >= step], upto[upto >= step]
         return pd.DataFrame([{"segment": rows["segment"].iloc[0], "bits": np.packbits(field, bitorder="little").tobytes()}])
 
-    segments = counts.groupBy("segment").applyInPandas(fill, "segment int, bits binary").collect()
-    by_segment = {r["segment"]: r["bits"] for r in segments}
-    parts = [by_segment.get(i, b"") for i in range(1 << (64 - shift))]
-    starts = np.concatenate([[0], np.cumsum([len(x) * 8 for x in parts])]).astype(np.int64)
-    return CountFilter(np.frombuffer(b"".join(parts), np.uint8), starts, shift)
+    segments = stored(counts.groupBy("segment").applyInPandas(fill, "segment int, bits binary"), "filter-segments")
+    lengths = np.zeros(1 << (64 - shift), np.int64)
+    for segment, length in segments.select("segment", F.octet_length("bits")).collect():
+        lengths[segment] = length
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    # Segments arrive a few at a time, so that the driver holds the filter once.
+    joined = np.zeros(starts[-1], np.uint8)
+    for segment, part in segments.toLocalIterator():
+        joined[starts[segment] : starts[segment + 1]] = np.frombuffer(part, np.uint8)
+    return CountFilter(joined, starts * 8, shift)
 
 
 def score_texts(documents: DataFrame, training: DataFrame, strength: float = 20.0, frequent: int = 500_000) -> DataFrame:

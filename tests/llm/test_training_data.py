@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -242,6 +243,20 @@ def test_count_filter_refuses_what_does_not_fit(spark):
         ngram_scoring.build_filter(counts, shift, limit=4)
 
 
+def test_count_filter_is_held_once_while_it_is_joined(spark):
+    items = np.arange(2000, dtype=np.uint64) + (np.arange(512, dtype=np.uint64)[:, None] << np.uint64(55))
+    ones = np.ones(2000, np.int64).tobytes()
+    rows = [(2, i, bytearray(own.tobytes()), bytearray(ones)) for i, own in enumerate(items)]
+    counts = spark.createDataFrame(rows, "kind int, segment int, items binary, counts binary").repartition(8).cache()
+    counts.count()
+    tracemalloc.start()
+    kept = ngram_scoring.build_filter(counts, 55, bits=160.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (kept.counts(items.ravel()) == 1).all()
+    assert peak < 1.6 * len(kept.bits)
+
+
 def test_mixing_meets_its_targets(spark):
     draw = random.Random(7)
     texts = [" ".join(draw.choices(["good", "fine", "nice"] if i % 3 else ["bad", "poor", "sad"], k=30)) for i in range(90)]
