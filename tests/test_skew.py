@@ -52,3 +52,12 @@ def test_hot_id_document_frequency_counts_it_once(spark):
     assert df["common"] == ids
     n_tokens = records.select(F.sum(F.size(tokens("text")))).collect()[0][0]
     assert W.term_counts(records).agg(F.sum("freq")).collect()[0][0] == n_tokens
+
+
+def test_ids_of_one_record_are_counted_without_a_shuffle(spark):
+    # Made-up records, each with its own id; the last one has no token.
+    texts = ["b a b. A-b c", "c", "!!! ..."]
+    records = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "doc_id string, text string")
+    counts = W.max_term_frequency(W.term_counts(records, with_largest=True))
+    assert "Exchange" not in _plan(counts)
+    assert sorted(map(tuple, counts.collect())) == [("0", "a", 1, 2), ("0", "ab", 1, 2), ("0", "b", 2, 2), ("0", "c", 1, 2), ("1", "c", 1, 1)]
