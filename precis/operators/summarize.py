@@ -21,7 +21,7 @@ document then has one body's sentences, which bounds each group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from precis.functions.numbers import parse_long
@@ -33,6 +33,7 @@ from precis.functions.text import (
     trim_control,
     utf16_order_key,
 )
+from precis.operators.weighting import CorpusWeights, augmented_frequency, weigh_corpus
 
 TERMS_PER_SENTENCE = 5
 SENTENCES_PER_SUMMARY = 3
@@ -77,6 +78,68 @@ def lookup_term_weights(sentence_terms: DataFrame, weights: DataFrame) -> DataFr
     )
 
 
+def _placed_terms(text: str, cut_tab: bool) -> Column:
+    """Sorted ``array<(term, pos)>``: every token of a body with the position of its sentence.
+
+    Tokens after the cut at a tab have position -1. Sentences end at a space and the cut is a
+    tab, so the tokens of the parts are the tokens of the whole body.
+    """
+    body = F.col(text)
+    kept = cut_at_tab(body) if cut_tab else body
+
+    def placed(words: Column, pos: Column) -> Column:
+        return F.transform(words, lambda term: F.struct(term.alias("term"), pos.alias("pos")))
+
+    terms = F.flatten(F.transform(sentence_pieces(kept), lambda piece, pos: placed(tokens(piece), pos)))
+    if cut_tab:
+        rest = F.substring(body, F.char_length(kept) + 2, F.char_length(body))
+        terms = F.when(body.contains("\t"), F.concat(terms, placed(tokens(rest), F.lit(-1)))).otherwise(terms)
+    return F.sort_array(terms)
+
+
+def counted_sentence_terms(documents: DataFrame, cut_tab: bool = True) -> DataFrame:
+    """``(doc_id, term, freq, max_freq, places)`` for documents whose id has a single record.
+
+    One row per term of the body, counted inside the row, with the positions of the sentences
+    that hold it.
+    """
+    s = F.col("_placed")
+    starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == 0) | (F.get(s, i)["term"] != F.get(s, i - 1)["term"]))
+    ends = F.concat(F.slice("_starts", F.lit(2), F.size("_starts")), F.array(F.size(s)))
+    runs = F.zip_with("_starts", ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("freq")))
+    placed = documents.select("doc_id", _placed_terms("text", cut_tab).alias("_placed")).filter(F.size("_placed") > 0)
+    counted = placed.select("doc_id", "_placed", starts.alias("_starts")).select("doc_id", "_placed", runs.alias("_runs"))
+    terms = F.transform(
+        "_runs",
+        lambda run: F.struct(
+            F.get(s, run["start"])["term"].alias("term"),
+            run["freq"].cast("long").alias("freq"),
+            F.array_distinct(F.slice(s, run["start"] + 1, run["freq"])["pos"]).alias("places"),
+        ),
+    )
+    largest = F.array_max(F.col("_runs")["freq"]).cast("long")
+    return counted.select("doc_id", largest.alias("max_freq"), terms.alias("_terms")).select(
+        "doc_id", "max_freq", F.inline_outer("_terms")
+    )
+
+
+def own_term_weights(documents: DataFrame, weights: CorpusWeights, cut_tab: bool = True) -> DataFrame:
+    """``(doc_id, pos, term, tfidf)``: the distinct terms of every candidate sentence with their weights.
+
+    ``documents`` are the resolved documents ``(doc_id, text, records)`` of the corpus that
+    ``weights`` belong to. Where an id has a single record, its terms are counted in the row
+    and only meet the idf, which is broadcast; the documents stay where they are. Only ids
+    with several records are looked up in the weights by document and term.
+    """
+    single = counted_sentence_terms(documents.filter(F.col("records") == 1), cut_tab).join(weights.idf, "term")
+    single = single.select(
+        "doc_id", F.explode("places").alias("pos"), "term", (augmented_frequency() * F.col("idf")).alias("tfidf")
+    ).filter(F.col("pos") >= 0)
+    merged = candidate_sentences(documents.filter(F.col("records") > 1), cut_tab)
+    looked_up = lookup_term_weights(distinct_sentence_terms(merged), weights.of_merged_records())
+    return single.unionByName(looked_up.repartition("doc_id"))
+
+
 def join_documents_weights(doc_ids: DataFrame, weights: DataFrame) -> DataFrame:
     """``(doc_id, term, tfidf)``: each document with its weights; a document without any keeps one NULL row."""
     return doc_ids.select("doc_id").join(weights.select("doc_id", "term", "tfidf"), "doc_id", "left")
@@ -100,11 +163,15 @@ def _top_weight_sum(k: int):
 
 
 def sentence_scores(candidates: DataFrame, weighted_terms: DataFrame, k: int = TERMS_PER_SENTENCE) -> DataFrame:
-    """``(doc_id, pos, sentence, score)`` for every candidate sentence."""
-    scores = weighted_terms.groupBy("doc_id", "pos").agg(_top_weight_sum(k).alias("score"))
-    return candidates.join(scores, ["doc_id", "pos"], "left").select(
-        "doc_id", "pos", "sentence", F.coalesce(F.col("score"), F.lit(0.0)).alias("score")
-    )
+    """``(doc_id, pos, sentence, score)`` for every candidate sentence.
+
+    Sentences and terms are gathered in one aggregate instead of a join, so that both stay
+    where they are when they come from documents that are already dealt out by id.
+    """
+    texts = candidates.select("doc_id", "pos", "sentence", F.lit(None).cast("double").alias("tfidf"))
+    terms = weighted_terms.select("doc_id", "pos", F.lit(None).cast("string").alias("sentence"), "tfidf")
+    scored = texts.unionByName(terms).groupBy("doc_id", "pos").agg(F.max("sentence").alias("sentence"), _top_weight_sum(k).alias("score"))
+    return scored.filter(F.col("sentence").isNotNull())
 
 
 def dedupe_sentences(scored: DataFrame) -> DataFrame:
@@ -242,6 +309,14 @@ def summarize_records(
     return canonical_doc_ids(summarize_documents(documents, weights, k, n, cut_tab))
 
 
+def summarize_corpus(records: DataFrame, cut_tab: bool = True) -> DataFrame:
+    """``(doc_id bigint, summary)``: records weighted, then summarized with their own weights (see ``summarize_records``)."""
+    weights = weigh_corpus(records)
+    documents = resolve_duplicate_keys(records.select("doc_id", "text").filter(parse_long("doc_id").isNotNull()))
+    scored = sentence_scores(candidate_sentences(documents, cut_tab), own_term_weights(documents, weights, cut_tab))
+    return canonical_doc_ids(assemble_summaries(top_sentences_per_document(dedupe_sentences(scored))))
+
+
 def summary_coverage(chosen: DataFrame, weights: DataFrame) -> DataFrame:
     """How much of each summarized document its chosen sentences cover.
 

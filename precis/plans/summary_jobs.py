@@ -21,10 +21,16 @@ from precis.sources.term_table import classify_term_lines, read_term_table as pa
 from precis.sources.writers import read_summaries, read_written_lines, write_summaries as write_summary_lines
 
 
-def _corpus_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Resolved corpus documents and the corpus weights, sharing one read of the records."""
+def _weighted_corpus(spark: SparkSession, folder: str) -> tuple[DataFrame, W.CorpusWeights]:
+    """Resolved corpus documents ``(doc_id, text, records)`` and the corpus weights, sharing one read of the records."""
     records = tables.stored_documents(spark, folder)
-    return S.resolve_duplicate_keys(records), W.corpus_weights(records)
+    return S.resolve_duplicate_keys(records), W.weigh_corpus(records)
+
+
+def _corpus_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Resolved corpus documents and the table of the corpus weights."""
+    documents, weights = _weighted_corpus(spark, folder)
+    return documents, weights.table().select("doc_id", "term", "tfidf")
 
 
 def _set_aside(spark: SparkSession, folder: str, name: str) -> None:
@@ -41,11 +47,6 @@ def _written(spark: SparkSession, summaries: DataFrame) -> DataFrame:
     return read_summaries(spark, out_dir)
 
 
-def _corpus_candidates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    documents, weights = _corpus_documents(spark, folder)
-    return S.candidate_sentences(documents), weights
-
-
 def read_term_table(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, offset, doc_id, term, tfidf)``: parsed supplied weight lines; malformed lines are set aside."""
     lines = tables.lines(spark, folder, tables.WEIGHTS)
@@ -101,8 +102,7 @@ def distinct_sentence_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, pos, term, tfidf)``: sentence terms with their corpus weights or NULL."""
-    candidates, weights = _corpus_candidates(spark, folder)
-    return S.lookup_term_weights(S.distinct_sentence_terms(candidates), weights)
+    return S.own_term_weights(*_weighted_corpus(spark, folder))
 
 
 def top_terms_per_sentence(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +112,8 @@ def top_terms_per_sentence(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, pos, sentence, score)`` for every candidate sentence."""
-    candidates, weights = _corpus_candidates(spark, folder)
-    return S.sentence_scores(candidates, S.lookup_term_weights(S.distinct_sentence_terms(candidates), weights))
+    documents, weights = _weighted_corpus(spark, folder)
+    return S.sentence_scores(S.candidate_sentences(documents), S.own_term_weights(documents, weights))
 
 
 def dedupe_sentences(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +150,7 @@ def sample_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_summaries(spark: SparkSession, folder: str, cut_tab: bool = True) -> DataFrame:
     """``(doc_id bigint, summary)`` of the corpus with its own weights, before they are written."""
-    records = tables.stored_documents(spark, folder)
-    return S.summarize_records(records, W.corpus_weights(records), cut_tab=cut_tab, weights_resolved=True)
+    return S.summarize_corpus(tables.stored_documents(spark, folder), cut_tab=cut_tab)
 
 
 def summarize_with_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,9 +211,10 @@ def upsert_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, terms, covered, term_share, weight_share)`` for each summarized corpus document."""
-    documents, weights = _corpus_documents(spark, folder)
-    chosen = S.top_sentences_per_document(S.score_candidates(S.candidate_sentences(documents), weights))
-    return S.summary_coverage(chosen, weights)
+    documents, weights = _weighted_corpus(spark, folder)
+    scored = S.sentence_scores(S.candidate_sentences(documents), S.own_term_weights(documents, weights))
+    chosen = S.top_sentences_per_document(S.dedupe_sentences(scored))
+    return S.summary_coverage(chosen, weights.table().select("doc_id", "term", "tfidf"))
 
 
 def varied_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,10 +222,9 @@ def varied_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
     Summaries under ids that are not integers are set aside.
     """
-    documents, weights = _corpus_documents(spark, folder)
-    candidates = S.candidate_sentences(documents)
-    terms = tables.store_table(spark, S.lookup_term_weights(S.distinct_sentence_terms(candidates), weights), "sentence-terms")
-    scored = tables.store_table(spark, S.dedupe_sentences(S.sentence_scores(candidates, terms)), "scored-sentences")
+    documents, weights = _weighted_corpus(spark, folder)
+    terms = tables.store_table(spark, S.own_term_weights(documents, weights), "sentence-terms")
+    scored = tables.store_table(spark, S.dedupe_sentences(S.sentence_scores(S.candidate_sentences(documents), terms)), "scored-sentences")
     chosen = S.varied_sentences(scored, terms)
     summaries = tables.store_table(spark, S.assemble_summaries(chosen), "varied-summaries")
     tables.store_table(spark, S.malformed_doc_ids(summaries), "malformed-summary-ids")
