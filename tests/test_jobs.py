@@ -226,6 +226,16 @@ def test_best_documents_of_a_term_in_every_document(spark):
         assert [(-r.tfidf, r.doc_id) for r in best] == expected
 
 
+def test_only_the_best_documents_of_a_task_are_shuffled(spark):
+    # Made-up term frequencies in one stored table; only the idf is small enough to travel.
+    term = (F.col("id") % 2).cast("string")
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("doc_id"), term.alias("term"), F.lit(1.0).alias("tf"))
+    idf = spark.createDataFrame([("0", 1.0), ("1", 1.0)], "term string, idf double")
+    plan = ranking.best_documents_per_term(rows, idf, 10)._jdf.queryExecution().executedPlan().toString()
+    lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Exchange hash" in line]
+    assert "BroadcastHashJoin" in plan and "WindowGroupLimit" in lines[-1]
+
+
 @pytest.mark.parametrize("n", [0, 1, 255, 5_000, 300_000])
 def test_distinct_estimates_at_every_size(spark, n):
     # The first id is empty.
