@@ -4,6 +4,9 @@ The CSV writer would quote and trim values, so rows are rendered to one string
 column and written with the text writer. Doubles are rendered as Java prints
 them (``0.0``, ``0.6020599913279624``, ``4.3E-4``), which reads back exactly.
 Writing into an existing folder is an error (Spark's default save mode).
+
+Tables of terms repeat their ids and terms on every line and are many times larger than
+the corpus, so their part files are compressed with gzip; Spark reads them like plain text.
 """
 
 from __future__ import annotations
@@ -29,14 +32,14 @@ def summary_lines(summaries: DataFrame) -> DataFrame:
     return summaries.select(F.concat(F.col("doc_id").cast("string"), F.lit("\t"), F.col("summary")).alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, compression: str = "none") -> None:
     """Write a one-column ``line`` frame as text part files; fails if ``path`` exists."""
-    lines.select("line").write.mode("errorifexists").option("lineSep", "\n").text(path)
+    lines.select("line").write.mode("errorifexists").option("lineSep", "\n").text(path, compression=compression)
 
 
 def write_term_table(table: DataFrame, path: str, value_col: str = "tfidf") -> None:
-    """Write ``(doc_id, term, value)`` rows as ``id TAB term TAB value`` lines."""
-    write_lines(term_table_lines(table, value_col), path)
+    """Write ``(doc_id, term, value)`` rows as ``id TAB term TAB value`` lines, compressed."""
+    write_lines(term_table_lines(table, value_col), path, compression="gzip")
 
 
 def write_summaries(summaries: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from precis.session import fresh_folder
 from precis.sources.corpus import corpus_quarantine, read_corpus
 from precis.sources.lines import read_text_lines, scan_text_lines
 from precis.sources.term_table import classify_term_lines, read_term_table
-from precis.sources.writers import read_written_lines, write_summaries, write_term_table
+from precis.sources.writers import read_written_lines, term_table_lines, write_summaries, write_term_table
 
 
 def test_text_lines_keep_byte_offsets(spark, tmp_path):
@@ -69,6 +69,17 @@ def test_weight_table_round_trip(spark):
         write_term_table(weights, path)
 
 
+def test_term_tables_take_a_fraction_of_their_text(spark):
+    ids = spark.range(20_000).select(F.format_string("%012d", F.col("id") % 200).alias("doc_id"), F.concat(F.lit("term"), "id").alias("term"))
+    weights = ids.withColumn("tfidf", F.lit(0.6020599913279624))
+    path = fresh_folder(spark, "test-compressed")
+    write_term_table(weights, path)
+    text = term_table_lines(weights, "tfidf").agg(F.sum(F.octet_length("line") + 1)).first()[0]
+    stored = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    assert stored < text / 3
+    assert read_written_lines(spark, path).count() == 20_000
+
+
 def test_summary_lines_are_unquoted(spark):
     # Made-up summaries with quotes, backslashes and non-ASCII text.
     summaries = spark.createDataFrame(
