@@ -3,8 +3,9 @@
 Stages, each stored as ``id TAB term TAB value`` text like the final output:
 
 1. ``counts``: the lines parsed once, then term counts per document, the
-   record count N and the malformed lines set aside (with path and offset);
-2. ``tf``: augmented term frequencies, read from the stored counts;
+   record count N and the malformed lines set aside (with path and offset); the
+   counts are also kept as a table with each document's largest count;
+2. ``tf``: augmented term frequencies, read from that table;
 3. ``weights``: tf times idf, with document frequencies counted from the stored
    term frequencies and N read from stage 1.
 
@@ -36,6 +37,7 @@ from precis.sources.writers import write_lines, write_term_table
 STAGES = ("counts", "tf", "weights")
 COMMIT_PREFIX = "_COMMITTED-"
 MADE_FROM = "_MADE_FROM"
+COUNTED = "counted"  # the term counts with each document's largest one, beside their text
 
 
 class StageStopped(Exception):
@@ -94,7 +96,8 @@ def _run_counts(spark: SparkSession, lines: DataFrame, work_dir: str, fingerprin
     classified.write.mode("errorifexists").parquet(f"{folder}/lines")
     parsed = spark.read.parquet(f"{folder}/lines")
     records = parsed.filter(F.col("status") == RECORD)
-    write_term_table(W.term_counts(records), f"{folder}/counts", "freq")
+    W.term_counts(records, with_largest=True).write.mode("errorifexists").parquet(f"{folder}/{COUNTED}")
+    write_term_table(spark.read.parquet(f"{folder}/{COUNTED}"), f"{folder}/counts", "freq")
     write_lines(W.document_count(records).select(F.col("n_docs").cast("string").alias("line")), f"{folder}/n_docs")
     located_lines(parsed, F.col("status") == MALFORMED).write.mode("errorifexists").parquet(f"{folder}/malformed")
     return _commit(spark, work_dir, "counts", attempt, fingerprint)
@@ -102,7 +105,7 @@ def _run_counts(spark: SparkSession, lines: DataFrame, work_dir: str, fingerprin
 
 def _run_tf(spark: SparkSession, counts_dir: str, work_dir: str, fingerprint: str) -> str:
     attempt = _new_attempt()
-    counts = _read_table(spark, f"{counts_dir}/counts", "freq", "long")
+    counts = spark.read.parquet(f"{counts_dir}/{COUNTED}")
     write_term_table(W.augmented_tf(W.max_term_frequency(counts)), f"{work_dir}/tf/{attempt}", "tf")
     return _commit(spark, work_dir, "tf", attempt, fingerprint)
 
@@ -112,7 +115,7 @@ def _run_weights(spark: SparkSession, counts_dir: str, tf_dir: str, work_dir: st
     tf = _read_table(spark, tf_dir, "tf", "double")
     n_docs = spark.read.text(f"{counts_dir}/n_docs").select(F.col("value").cast("long").alias("n_docs"))
     idf = W.inverse_document_frequency(W.attach_corpus_size(W.document_frequency(tf), n_docs))
-    write_term_table(W.tfidf_weights(tf, idf), f"{work_dir}/weights/{attempt}", "tfidf")
+    write_term_table(W.tfidf_weights(tf, W.shared_idf(idf)), f"{work_dir}/weights/{attempt}", "tfidf")
     write_marker(spark, f"{work_dir}/weights/{attempt}/{MADE_FROM}", fingerprint)
     return _commit(spark, work_dir, "weights", attempt, fingerprint)
 

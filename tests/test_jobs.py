@@ -47,6 +47,14 @@ def test_weighting_resumes_after_a_stop(spark, stop):
     assert len([a for a in stage_attempts(spark, f"{out}._stages", "counts")]) == 1
 
 
+def test_largest_counts_are_kept_with_the_counts(spark):
+    out = fresh_folder(spark, "test-counted")
+    build_tfidf_index(spark, lines_frame(spark, CORPUS), out)
+    counted = spark.read.parquet(*[f"{out}._stages/counts/{a}/counted" for a in stage_attempts(spark, f"{out}._stages", "counts")])
+    found = {(r.doc_id, r.term): (r.freq, r.max_freq) for r in counted.collect()}
+    assert found[("1", "beta")] == (3, 3) and found[("1", "delta")] == (1, 3) and found[("007", "eta")] == (1, 1)
+
+
 def test_stages_of_a_changed_corpus_are_not_reused(spark):
     out = fresh_folder(spark, "test-changed")
     with pytest.raises(StageStopped):
