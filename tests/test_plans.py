@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from precis.operators import summarize
 from precis.plans import corpus_jobs, summary_jobs
 
 
@@ -44,3 +45,13 @@ def test_windows_are_partitioned_and_plans_stay_in_the_jvm(spark, job):
     assert not _unpartitioned_windows(df)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_coverage_moves_the_weights_once(spark):
+    weights = spark.createDataFrame([("1", "red", 0.5), ("1", "fox", 0.1), ("2", "owl", 0.3)], "doc_id string, term string, tfidf double")
+    chosen = spark.createDataFrame([("1", "Red hen")], "doc_id string, sentence string")
+    coverage = summarize.summary_coverage(chosen, weights)
+    assert [tuple(r)[:4] for r in coverage.collect()] == [("1", 2, 1, 0.5)]
+    plan = coverage._jdf.queryExecution().optimizedPlan().toString()
+    # Documents without a summary are left out after their terms are counted, when one row each is left.
+    assert plan.index("LeftSemi") < plan.index("LeftOuter") and plan.index("LeftSemi") < plan.index("Aggregate")
